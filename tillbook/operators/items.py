@@ -163,6 +163,7 @@ def line_items(
     n_buckets: int | None = None,
     keep: tuple[str, ...] = RECEIPT_ATTRS,
     with_ids: bool = True,
+    price_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Priced line items of deduplicated receipts under ``rules``.
 
@@ -176,8 +177,11 @@ def line_items(
     a receipt collapse map-side in its ``distinct``.  One small job up front
     finds range bounds of the receipt numbers for that computation.  Reports
     that never show ``detail_id`` pass ``with_ids=False`` and skip all of it.
+    ``price_ids`` is an already numbered menu (for example a stored stage);
+    without it the menu is numbered from ``prices``.
     """
-    lookup = bounded_broadcast(product_lookup(price_list_ids(prices)))
+    numbered_menu = price_ids if price_ids is not None else price_list_ids(prices)
+    lookup = bounded_broadcast(product_lookup(numbered_menu))
     if not with_ids:
         mapped = map_product_ids(named_lines(receipts, rules, keep), lookup)
         return mapped.select(RECEIPT_KEY, *keep, "product_name", "quantity", "first_pos", "product_id", "unit_price")
@@ -251,3 +255,9 @@ def sales_lines_matched(lines: DataFrame) -> DataFrame:
         (F.col("unit_price") * F.col("quantity")).cast("bigint").alias("subtotal"),
         "total_bayar",
     )
+
+
+def priced_details(details: DataFrame, price_ids: DataFrame) -> DataFrame:
+    """Stored line items with the unit price of their product id (NULL when unmapped)."""
+    prices = bounded_broadcast(price_ids.select("product_id", F.col("price").alias("unit_price")))
+    return details.join(prices, "product_id", "left")

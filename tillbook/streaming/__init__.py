@@ -1,0 +1,21 @@
+"""Structured Streaming jobs over a stream of receipt files."""
+
+from tillbook.streaming.receipts import (
+    UpdateLog,
+    receipt_stream,
+    stream_daily_sales,
+    stream_member_points,
+    stream_payment_variance,
+    stream_product_revenue,
+    stream_receipt_ingest,
+)
+
+__all__ = [
+    "UpdateLog",
+    "receipt_stream",
+    "stream_daily_sales",
+    "stream_member_points",
+    "stream_payment_variance",
+    "stream_product_revenue",
+    "stream_receipt_ingest",
+]
