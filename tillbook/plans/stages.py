@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import items as I
 from tillbook.operators.cleaning import price_list_ids
+from tillbook.operators.sizing import spread_by_key
 from tillbook.sources.tables import read_customers, read_points, read_prices, read_receipts
 
 
 def receipts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_receipts(spark, base_dir)
+    """Receipts, spread over the cluster by receipt number when the files are too few to split."""
+    return spread_by_key(read_receipts(spark, base_dir), "transaction_id")
 
 
 def unique_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return I.distinct_receipts(read_receipts(spark, base_dir))
+    return I.distinct_receipts(receipts(spark, base_dir))
 
 
 def prices(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,12 +41,12 @@ def menu_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def staged_lines(spark: SparkSession, base_dir: str, with_ids: bool = True) -> DataFrame:
     """Staged line items (lenient parsing, substring naming) with receipt attributes and prices."""
-    return I.line_items(read_receipts(spark, base_dir), read_prices(spark, base_dir), I.STAGED, with_ids=with_ids)
+    return I.line_items(receipts(spark, base_dir), read_prices(spark, base_dir), I.STAGED, with_ids=with_ids)
 
 
 def inplace_lines(spark: SparkSession, base_dir: str, with_ids: bool = True) -> DataFrame:
     """In-place line items (strict parsing, prefix naming) with receipt attributes and prices."""
-    return I.line_items(read_receipts(spark, base_dir), read_prices(spark, base_dir), I.INPLACE, with_ids=with_ids)
+    return I.line_items(receipts(spark, base_dir), read_prices(spark, base_dir), I.INPLACE, with_ids=with_ids)
 
 
 def staged_fact(spark: SparkSession, base_dir: str, with_ids: bool = False) -> DataFrame:
