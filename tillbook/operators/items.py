@@ -125,8 +125,15 @@ def map_product_ids(lines: DataFrame, lookup: DataFrame) -> DataFrame:
 
     ``lookup`` holds one row per name, so the row count never changes.
     """
-    ids = lookup.select("product_name", "product_id", F.col("price").alias("unit_price"))
-    return lines.join(ids, "product_name", "left")
+    ids = lookup.filter(F.col("product_name").isNotNull()).select(
+        F.col("product_name").alias("_menu_name"), "product_id", F.col("price").alias("unit_price")
+    )
+    # Null-safe equality (the menu has no NULL names, so matches are the same):
+    # with a plain equi-join, a later filter on product_id would make Spark
+    # infer "line name is not NULL" and push it below the merge, re-running
+    # the parse and naming rules on every token.
+    joined = lines.join(ids, lines["product_name"].eqNullSafe(ids["_menu_name"]), "left")
+    return joined.drop("_menu_name")
 
 
 def distinct_name_count(text_col: str, suffix: str, sep: str = "|", quote: str = '"') -> Column:
