@@ -222,3 +222,12 @@ def cashier_daily_takings(receipts: DataFrame) -> DataFrame:
         F.count(F.when(F.col("total_bayar").isNull(), 1)).alias("null_payments"),
         F.count(F.when(F.col("total_bayar") < 0, 1)).alias("refunds"),
     )
+
+
+def ordered_listing(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The whole table sorted ascending on ``keys`` (for viewing a stage in a stable order).
+
+    Spark range-partitions by the keys and sorts each range, so the sort is
+    spread over the cluster; apply it only to final output.
+    """
+    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])

@@ -25,7 +25,8 @@ from tillbook.operators import items as I
 from tillbook.operators import loyalty as L
 from tillbook.operators import reconcile as C
 from tillbook.operators import sales as S
-from tillbook.sources.store import checkpoint_root, materialize_table, publish_view
+from tillbook.sources.schemas import DETAILS_SCHEMA
+from tillbook.sources.store import checkpoint_root, load_typed_table, materialize_table, publish_view
 from tillbook.sources.tables import SourceTables
 
 SALES_VIEW = "coffee_full_data"
@@ -52,7 +53,9 @@ def run_staged_audit(spark: SparkSession, source_dir: str, output_dir: str) -> d
     out["clean_customers"] = store("clean_customers", K.standardize_flag(src.customers))
     price_ids = out["price_list_ids"] = store("price_list_ids", K.price_list_ids(src.prices))
     lines = store("line_items", I.line_items(src.receipts, src.prices, I.STAGED, price_ids=price_ids))
-    details = out["receipt_details"] = store("receipt_details", I.receipt_details(lines))
+    details = out["receipt_details"] = load_typed_table(
+        I.receipt_details(lines), DETAILS_SCHEMA, os.path.join(output_dir, "receipt_details")
+    )
     validation = out["receipt_validation"] = store("receipt_validation", C.receipt_validation(lines))
     out["balanced_receipts"] = store("balanced_receipts", C.balanced_receipts(validation))
     fact = out["sales_lines_full"] = store("sales_lines_full", I.sales_lines_full(lines))

@@ -41,6 +41,17 @@ POINTS_SCHEMA = T.StructType(
     ]
 )
 
+# The stored line-item table.
+DETAILS_SCHEMA = T.StructType(
+    [
+        T.StructField("detail_id", T.LongType()),
+        T.StructField("transaction_id", T.LongType()),
+        T.StructField("product_name", T.StringType()),
+        T.StructField("quantity", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+    ]
+)
+
 # Table name on disk -> declared schema.
 SOURCE_SCHEMAS = {
     "shop_customers": CUSTOMERS_SCHEMA,

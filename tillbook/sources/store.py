@@ -42,8 +42,14 @@ def materialize_table(df: DataFrame, target: str, partition_by: list[str] | None
     """Store ``df`` at path ``target``, replacing an earlier copy; return the stored rows.
 
     The returned DataFrame reads the written files, so later stages start from
-    the stored stage instead of recomputing its lineage.
+    the stored stage instead of recomputing its lineage.  Rows that are read
+    from ``target`` itself are refused: the overwrite would delete their input.
     """
+    target_abs = os.path.abspath(target) if "://" not in target else target
+    for f in df.inputFiles():
+        path = f.split("://", 1)[-1] if f.startswith("file:") else f
+        if path.startswith(target_abs.rstrip("/") + "/"):
+            raise ValueError(f"{target} is read by the rows being written; write them to a new location")
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
