@@ -74,3 +74,17 @@ def test_identity_groups_match_union_find(spark):
     df = spark.createDataFrame(customers, CUSTOMERS_SCHEMA)
     got = {r.customer_id: (r.group_id, r.group_size) for r in customer_identity_groups(df).collect()}
     assert got == _union_find(customers)
+
+
+def test_identity_groups_long_chain(spark):
+    # Made-up customers linked in a chain: name to the next, phone to the one after.
+    n = 40
+    customers = []
+    for i in range(n):
+        name = f"person {i // 2}"
+        phone = f"0812{(i + 1) // 2:08d}"
+        customers.append((n - i, name, phone, "y"))
+    df = spark.createDataFrame(customers, CUSTOMERS_SCHEMA)
+    got = {r.customer_id: (r.group_id, r.group_size) for r in customer_identity_groups(df).collect()}
+    assert got == _union_find(customers)
+    assert set(got.values()) == {(1, n)}

@@ -3,7 +3,8 @@
 The graph is bipartite: customers on one side, normalized names and phones
 ("keys") on the other.  Labels start as the customer id and repeatedly take
 the smallest label reachable through one key (min over the key's customers,
-then min over the customer's keys) until no label changes.  Each round is
+then min over the customer's keys) and then the label of that label
+(pointer jumping), until no label changes.  Each round is
 two partial-then-final aggregates and two equi-joins; a key shared by a huge
 number of customers is aggregated map-side, and the edge side of its join is
 split by adaptive skew handling.  Labels are checkpointed every round in the
@@ -48,9 +49,15 @@ def customer_identity_groups(customers: DataFrame, max_rounds: int = 100) -> Dat
     for _ in range(max_rounds):
         key_label = edges.join(labels, "customer_id").groupBy("key").agg(F.min("label").alias("key_label"))
         reach = edges.join(key_label, "key").groupBy("customer_id").agg(F.min("key_label").alias("reach"))
+        stepped = labels.join(reach, "customer_id", "left").select(
+            "customer_id", F.least("label", F.coalesce("reach", "label")).alias("label")
+        )
+        # Pointer jumping: a label is a customer of the same group, so its own
+        # label may be taken too; chains then shorten by half every round.
+        hop = stepped.select(F.col("customer_id").alias("label"), F.col("label").alias("_hop"))
         updated = (
-            labels.join(reach, "customer_id", "left")
-            .select("customer_id", F.least("label", F.coalesce("reach", "label")).alias("label"))
+            stepped.join(hop, "label", "left")
+            .select("customer_id", F.least("label", F.coalesce("_hop", "label")).alias("label"))
             .checkpoint()
         )
         changed = updated.join(labels.withColumnRenamed("label", "_old"), "customer_id").filter(
