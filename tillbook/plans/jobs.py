@@ -29,7 +29,8 @@ from tillbook.sources.schemas import DETAILS_SCHEMA
 from tillbook.sources.store import checkpoint_root, load_typed_table, materialize_table, publish_view
 from tillbook.sources.tables import SourceTables
 
-SALES_VIEW = "coffee_full_data"
+# Name under which the in-place job publishes its matched sales lines.
+SALES_VIEW = "matched_sales_lines"
 
 
 def default_output_dir(spark: SparkSession, job: str, source_dir: str) -> str:
