@@ -76,3 +76,48 @@ def cashier_variance(fact: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(diff > 0, diff)), F.lit(0)).cast("bigint").alias("over_paid"),
         F.coalesce(F.sum(F.when(diff < 0, diff)), F.lit(0)).cast("bigint").alias("under_paid"),
     )
+
+
+# Kinds of payment difference, checked in this order: no payment recorded,
+# exact, zero recorded, refund (negative), a +1000 slip, a -500 slip, a
+# round-up of the system value to the next 1000, a 10% promo, anything else.
+DIFFERENCE_PATTERNS = (
+    "no_payment",
+    "exact",
+    "zero",
+    "refund",
+    "plus_1000",
+    "minus_500",
+    "round_up_1000",
+    "promo_10pct",
+    "other",
+)
+
+
+def difference_pattern(recorded: str = "total_bayar_kasir", system: str = "system_total"):
+    """The kind of a receipt's payment difference (recorded - system)."""
+    r, s = F.col(recorded), F.col(system)
+    d = r - s
+    return (
+        F.when(r.isNull(), F.lit("no_payment"))
+        .when(d == 0, F.lit("exact"))
+        .when(r == 0, F.lit("zero"))
+        .when(r < 0, F.lit("refund"))
+        .when(d == 1000, F.lit("plus_1000"))
+        .when(d == -500, F.lit("minus_500"))
+        .when((F.pmod(r, F.lit(1000)) == 0) & (d > 0) & (d < 1000), F.lit("round_up_1000"))
+        .when(r * 10 == s * 9, F.lit("promo_10pct"))
+        .otherwise(F.lit("other"))
+    )
+
+
+def payment_difference_patterns(fact: DataFrame) -> DataFrame:
+    """Per normalized cashier and kind of payment difference: receipts and their summed difference."""
+    receipts = per_receipt(fact).select(
+        F.lower(F.trim("cashier_name")).alias("cashier"),
+        difference_pattern().alias("pattern"),
+        (F.col("total_bayar_kasir") - F.col("system_total")).alias("_d"),
+    )
+    return receipts.groupBy("cashier", "pattern").agg(
+        F.count(F.lit(1)).alias("receipts"), F.sum("_d").cast("bigint").alias("total_difference")
+    )

@@ -85,3 +85,30 @@ FROM (
     FROM staged_fact GROUP BY transaction_id
 ) GROUP BY cashier"""
 )
+
+
+def payment_difference_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per cashier: how many receipts show each kind of payment difference, and its total."""
+    return C.payment_difference_patterns(stages.staged_fact(spark, base_dir))
+
+
+PAYMENT_DIFFERENCE_PATTERNS_SQL = with_stages(
+    """SELECT cashier, pattern, count(*) AS receipts, CAST(sum(d) AS BIGINT) AS total_difference
+FROM (
+    SELECT lower(trim(any_value(cashier_name), ' ')) AS cashier,
+           max(total_bayar_kasir) - sum(subtotal_sistem) AS d,
+           CASE
+               WHEN max(total_bayar_kasir) IS NULL THEN 'no_payment'
+               WHEN max(total_bayar_kasir) - sum(subtotal_sistem) = 0 THEN 'exact'
+               WHEN max(total_bayar_kasir) = 0 THEN 'zero'
+               WHEN max(total_bayar_kasir) < 0 THEN 'refund'
+               WHEN max(total_bayar_kasir) - sum(subtotal_sistem) = 1000 THEN 'plus_1000'
+               WHEN max(total_bayar_kasir) - sum(subtotal_sistem) = -500 THEN 'minus_500'
+               WHEN ((max(total_bayar_kasir) % 1000) + 1000) % 1000 = 0
+                    AND max(total_bayar_kasir) - sum(subtotal_sistem) > 0
+                    AND max(total_bayar_kasir) - sum(subtotal_sistem) < 1000 THEN 'round_up_1000'
+               WHEN max(total_bayar_kasir) * 10 = sum(subtotal_sistem) * 9 THEN 'promo_10pct'
+               ELSE 'other' END AS pattern
+    FROM staged_fact GROUP BY transaction_id
+) GROUP BY cashier, pattern"""
+)
