@@ -159,7 +159,8 @@ def ledger_duplicates(points: DataFrame) -> DataFrame:
 
 def members_missing_from_ledger(earned: DataFrame, points: DataFrame) -> DataFrame:
     """Members who earned points by system spend but have no ledger row."""
-    ledger = points.select(member_key("member_name").alias("_member"))
+    # One row per ledger member: repeated ledger rows must not pile up on one key.
+    ledger = points.select(member_key("member_name").alias("_member")).distinct()
     return (
         earned.withColumn("_member", member_key("member_name"))
         .join(ledger, "_member", "left_anti")
