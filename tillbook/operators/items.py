@@ -228,22 +228,29 @@ def unmapped_products(details: DataFrame) -> DataFrame:
 
 
 def sales_lines_full(lines: DataFrame) -> DataFrame:
-    """The staged fact: every line, unmapped ones kept with NULL name/price and subtotal 0."""
+    """The staged fact: every line, unmapped ones kept with NULL name/price and subtotal 0.
+
+    Receipt attributes (and the member status, which needs the member name)
+    appear when the line items were built with them; reports that need
+    fewer build lighter line items.
+    """
     mapped = F.col("product_id").isNotNull()
-    ids = ["detail_id"] if "detail_id" in lines.columns else []
+    have = set(lines.columns)
+    ids = ["detail_id"] if "detail_id" in have else []
+    attrs = [c for c in ("tanggal", "cashier_name", "member_name") if c in have]
+    status = [membership_status("member_name").alias("status_member")] if "member_name" in have else []
+    paid = [F.col("total_bayar").alias("total_bayar_kasir")] if "total_bayar" in have else []
     return lines.select(
         *ids,
         RECEIPT_KEY,
-        "tanggal",
-        "cashier_name",
-        "member_name",
-        membership_status("member_name").alias("status_member"),
+        *attrs,
+        *status,
         "product_id",
         F.when(mapped, F.col("product_name")).alias("product_name"),
         F.col("unit_price").alias("harga_satuan"),
         "quantity",
         (F.coalesce(F.col("unit_price"), F.lit(0)) * F.col("quantity")).cast("bigint").alias("subtotal_sistem"),
-        F.col("total_bayar").alias("total_bayar_kasir"),
+        *paid,
     )
 
 

@@ -26,7 +26,7 @@ def approx_payment_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_heavy_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged line names holding at least 1% of all units, with their units."""
-    return A.heavy_products(stages.staged_lines(spark, base_dir, with_ids=False))
+    return A.heavy_products(stages.staged_lines(spark, base_dir, with_ids=False, keep=()))
 
 
 def receipt_audit_sample(spark: SparkSession, base_dir: str, seed: int = AUDIT_SAMPLE_SEED) -> DataFrame:

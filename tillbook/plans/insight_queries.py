@@ -33,7 +33,7 @@ def parsed_spellings(receipts: DataFrame, prices: DataFrame) -> DataFrame:
 
 def daily_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units per product for each of the next 14 days after the last sale date."""
-    return N.demand_forecast(stages.staged_fact(spark, base_dir))
+    return N.demand_forecast(stages.staged_fact(spark, base_dir, keep=("tanggal",)))
 
 
 def product_name_matcher(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -122,7 +122,7 @@ RECEIPT_DETAILS_INPLACE_SQL = with_stages(
 
 def unmapped_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct staged line names without a product."""
-    return I.unmapped_products(stages.staged_lines(spark, base_dir, with_ids=False))
+    return I.unmapped_products(stages.staged_lines(spark, base_dir, with_ids=False, keep=()))
 
 
 UNMAPPED_PRODUCTS_SQL = with_stages("SELECT DISTINCT product_name FROM staged_details WHERE product_id IS NULL")
@@ -130,7 +130,7 @@ UNMAPPED_PRODUCTS_SQL = with_stages("SELECT DISTINCT product_name FROM staged_de
 
 def unmapped_products_inplace(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct in-place line names without a product."""
-    return I.unmapped_products(stages.inplace_lines(spark, base_dir, with_ids=False))
+    return I.unmapped_products(stages.inplace_lines(spark, base_dir, with_ids=False, keep=()))
 
 
 UNMAPPED_PRODUCTS_INPLACE_SQL = with_stages(
@@ -140,7 +140,7 @@ UNMAPPED_PRODUCTS_INPLACE_SQL = with_stages(
 
 def unmapped_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines, units and receipts per unmapped staged line name."""
-    return R.unmapped_token_counts(stages.staged_lines(spark, base_dir, with_ids=False))
+    return R.unmapped_token_counts(stages.staged_lines(spark, base_dir, with_ids=False, keep=()))
 
 
 UNMAPPED_TOKEN_COUNTS_SQL = with_stages(
@@ -168,7 +168,7 @@ FROM (
 
 def basket_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Receipts and units per number of staged lines on a receipt."""
-    return S.basket_size_distribution(stages.staged_lines(spark, base_dir, with_ids=False))
+    return S.basket_size_distribution(stages.staged_lines(spark, base_dir, with_ids=False, keep=()))
 
 
 BASKET_SIZE_DISTRIBUTION_SQL = with_stages(
@@ -190,7 +190,7 @@ DUPLICATE_RECEIPTS_SQL = (
 
 def receipt_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Twelve data-quality measures of the receipts and their staged lines."""
-    return R.receipt_quality_report(stages.receipts(spark, base_dir), stages.staged_lines(spark, base_dir, with_ids=False))
+    return R.receipt_quality_report(stages.receipts(spark, base_dir), stages.staged_lines(spark, base_dir, with_ids=False, keep=("total_bayar",)))
 
 
 RECEIPT_QUALITY_REPORT_SQL = with_stages(

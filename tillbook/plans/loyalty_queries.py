@@ -12,7 +12,7 @@ from tillbook.plans.stages_sql import points_sql, with_stages
 
 def earned_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per member: system-computed spend and the points the 1% rule gives for it."""
-    return L.earned_points(stages.staged_fact(spark, base_dir))
+    return L.earned_points(stages.staged_fact(spark, base_dir, keep=("member_name",)))
 
 
 EARNED_SQL = f"""SELECT min(member_name) AS member_name, CAST(sum(subtotal_sistem) AS BIGINT) AS total_belanja_valid,

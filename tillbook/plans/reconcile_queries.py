@@ -11,7 +11,7 @@ from tillbook.plans.stages_sql import with_stages
 
 def receipt_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per receipt with a mapped staged line: list value, recorded payment, expected - recorded."""
-    return C.receipt_validation(stages.staged_lines(spark, base_dir, with_ids=False))
+    return C.receipt_validation(stages.staged_lines(spark, base_dir, with_ids=False, keep=("total_bayar",)))
 
 
 def _validation_sql(details: str) -> str:
@@ -50,7 +50,9 @@ MISMATCHED_RECEIPTS_SQL = _mismatched_sql("staged_details")
 
 def mismatched_receipts_inplace(spark: SparkSession, base_dir: str) -> DataFrame:
     """As mismatched_receipts, over in-place line items."""
-    return C.mismatched_receipts(C.receipt_validation(stages.inplace_lines(spark, base_dir, with_ids=False)))
+    return C.mismatched_receipts(
+        C.receipt_validation(stages.inplace_lines(spark, base_dir, with_ids=False, keep=("total_bayar",)))
+    )
 
 
 MISMATCHED_RECEIPTS_INPLACE_SQL = _mismatched_sql("inplace_details")
@@ -58,7 +60,7 @@ MISMATCHED_RECEIPTS_INPLACE_SQL = _mismatched_sql("inplace_details")
 
 def payment_variance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Receipts whose recorded payment differs from the system subtotal (recorded - expected)."""
-    return C.payment_variance(stages.staged_fact(spark, base_dir))
+    return C.payment_variance(stages.staged_fact(spark, base_dir, keep=("total_bayar",)))
 
 
 PAYMENT_VARIANCE_SQL = with_stages(

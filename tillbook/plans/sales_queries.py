@@ -41,7 +41,7 @@ FROM inplace_details WHERE product_id IS NOT NULL"""
 
 def product_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units and system revenue per product (unmapped lines as NULL), highest revenue first."""
-    return S.product_revenue(stages.staged_fact(spark, base_dir))
+    return S.product_revenue(stages.staged_fact(spark, base_dir, keep=()))
 
 
 PRODUCT_REVENUE_SQL = with_stages(
@@ -54,7 +54,7 @@ ORDER BY total_pendapatan DESC NULLS LAST, product_name ASC NULLS LAST"""
 
 def product_revenue_mapped(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units and revenue per product over mapped staged lines only, highest revenue first."""
-    return S.product_revenue_mapped(stages.staged_lines(spark, base_dir, with_ids=False))
+    return S.product_revenue_mapped(stages.staged_lines(spark, base_dir, with_ids=False, keep=()))
 
 
 def _mapped_revenue_sql(details: str) -> str:
@@ -71,7 +71,7 @@ PRODUCT_REVENUE_MAPPED_SQL = _mapped_revenue_sql("staged_details")
 
 def product_revenue_inplace(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units and revenue per product over mapped in-place lines, highest revenue first."""
-    return S.product_revenue_mapped(stages.inplace_lines(spark, base_dir, with_ids=False))
+    return S.product_revenue_mapped(stages.inplace_lines(spark, base_dir, with_ids=False, keep=()))
 
 
 PRODUCT_REVENUE_INPLACE_SQL = _mapped_revenue_sql("inplace_details")
@@ -79,7 +79,7 @@ PRODUCT_REVENUE_INPLACE_SQL = _mapped_revenue_sql("inplace_details")
 
 def best_seller(spark: SparkSession, base_dir: str) -> DataFrame:
     """The product with the most units on the fact; the unmapped NULL group competes."""
-    return S.best_seller(stages.staged_fact(spark, base_dir))
+    return S.best_seller(stages.staged_fact(spark, base_dir, keep=()))
 
 
 BEST_SELLER_SQL = with_stages(
@@ -91,7 +91,7 @@ ORDER BY total_item_terjual DESC, product_name ASC NULLS LAST LIMIT 1"""
 
 def best_seller_details(spark: SparkSession, base_dir: str) -> DataFrame:
     """The staged line name with the most units."""
-    return S.best_seller_details(stages.staged_lines(spark, base_dir, with_ids=False))
+    return S.best_seller_details(stages.staged_lines(spark, base_dir, with_ids=False, keep=()))
 
 
 def _best_line_sql(details: str) -> str:
@@ -107,7 +107,7 @@ BEST_SELLER_DETAILS_SQL = _best_line_sql("staged_details")
 
 def best_seller_inplace(spark: SparkSession, base_dir: str) -> DataFrame:
     """The in-place line name with the most units."""
-    return S.best_seller_details(stages.inplace_lines(spark, base_dir, with_ids=False))
+    return S.best_seller_details(stages.inplace_lines(spark, base_dir, with_ids=False, keep=()))
 
 
 BEST_SELLER_INPLACE_SQL = _best_line_sql("inplace_details")
@@ -115,7 +115,7 @@ BEST_SELLER_INPLACE_SQL = _best_line_sql("inplace_details")
 
 def top_member(spark: SparkSession, base_dir: str) -> DataFrame:
     """The member with the largest system-computed spend."""
-    return S.top_member(stages.staged_fact(spark, base_dir))
+    return S.top_member(stages.staged_fact(spark, base_dir, keep=("member_name",)))
 
 
 TOP_MEMBER_SQL = with_stages(
@@ -152,7 +152,7 @@ FROM ({RECORDED_SPEND_SQL}) ORDER BY rank_no LIMIT {TOP_MEMBERS_K}"""
 
 def revenue_by_membership(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units and system revenue per product, split into member and walk-in sales."""
-    return S.revenue_by_membership(stages.staged_fact(spark, base_dir))
+    return S.revenue_by_membership(stages.staged_fact(spark, base_dir, keep=("member_name",)))
 
 
 REVENUE_BY_MEMBERSHIP_SQL = with_stages(
@@ -164,7 +164,7 @@ FROM staged_fact GROUP BY status_member, product_name"""
 
 def daily_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units, system revenue and receipts per sale date and product."""
-    return S.daily_product_sales(stages.staged_fact(spark, base_dir))
+    return S.daily_product_sales(stages.staged_fact(spark, base_dir, keep=("tanggal",)))
 
 
 DAILY_PRODUCT_SALES_SQL = with_stages(
@@ -219,7 +219,7 @@ FROM ({PER_RECEIPT_SQL}) WHERE total_bayar <= 0"""
 
 def product_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Receipts containing each pair of different mapped products."""
-    return S.product_pairs(stages.staged_fact(spark, base_dir))
+    return S.product_pairs(stages.staged_fact(spark, base_dir, keep=()))
 
 
 PRODUCT_PAIRS_SQL = with_stages(

@@ -39,16 +39,22 @@ def menu_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return price_list_ids(read_prices(spark, base_dir))
 
 
-def staged_lines(spark: SparkSession, base_dir: str, with_ids: bool = True) -> DataFrame:
-    """Staged line items (lenient parsing, substring naming) with receipt attributes and prices."""
-    return I.line_items(receipts(spark, base_dir), read_prices(spark, base_dir), I.STAGED, with_ids=with_ids)
+def staged_lines(
+    spark: SparkSession, base_dir: str, with_ids: bool = True, keep: tuple[str, ...] = I.RECEIPT_ATTRS
+) -> DataFrame:
+    """Staged line items (lenient parsing, substring naming) with the receipt attributes ``keep`` and prices."""
+    return I.line_items(receipts(spark, base_dir), read_prices(spark, base_dir), I.STAGED, with_ids=with_ids, keep=keep)
 
 
-def inplace_lines(spark: SparkSession, base_dir: str, with_ids: bool = True) -> DataFrame:
-    """In-place line items (strict parsing, prefix naming) with receipt attributes and prices."""
-    return I.line_items(receipts(spark, base_dir), read_prices(spark, base_dir), I.INPLACE, with_ids=with_ids)
+def inplace_lines(
+    spark: SparkSession, base_dir: str, with_ids: bool = True, keep: tuple[str, ...] = I.RECEIPT_ATTRS
+) -> DataFrame:
+    """In-place line items (strict parsing, prefix naming) with the receipt attributes ``keep`` and prices."""
+    return I.line_items(receipts(spark, base_dir), read_prices(spark, base_dir), I.INPLACE, with_ids=with_ids, keep=keep)
 
 
-def staged_fact(spark: SparkSession, base_dir: str, with_ids: bool = False) -> DataFrame:
-    """The staged fact table (``sales_lines_full``); ids only when asked for."""
-    return I.sales_lines_full(staged_lines(spark, base_dir, with_ids=with_ids))
+def staged_fact(
+    spark: SparkSession, base_dir: str, with_ids: bool = False, keep: tuple[str, ...] = I.RECEIPT_ATTRS
+) -> DataFrame:
+    """The staged fact table (``sales_lines_full``) with the receipt attributes ``keep``; ids only when asked for."""
+    return I.sales_lines_full(staged_lines(spark, base_dir, with_ids=with_ids, keep=keep))
