@@ -70,3 +70,68 @@ def test_anomaly_scores_recount(spark, small_dir):
         assert math.isclose(r.difference_share, share)
         assert math.isclose(r.receipt_score, -math.log10(share))
         assert r.unusual == (r.receipt_score >= N.UNUSUAL_SCORE and r.selisih_pembayaran != 0)
+
+
+def _brute_force_accuracy(spellings, folds, threshold):
+    # Plain-Python k-fold: profiles from the other folds, cosine over trigram sets.
+    def grams(name):
+        padded = f" {name} "
+        return {padded[i : i + 3] for i in range(max(len(padded) - 2, 1))}
+
+    out = {}
+    for name, product, lines, fold in spellings:
+        weights = {}
+        for n2, p2, _, f2 in spellings:
+            if f2 != fold:
+                for g in grams(n2):
+                    weights[(p2, g)] = weights.get((p2, g), 0) + 1
+        norms = {}
+        for (p2, _), w in weights.items():
+            norms[p2] = norms.get(p2, 0.0) + w * w
+        mine = grams(name)
+        best = None
+        for p2 in norms:
+            dot = sum(weights.get((p2, g), 0) for g in mine)
+            if dot == 0:
+                continue
+            sim = dot / (math.sqrt(norms[p2]) * math.sqrt(len(mine)))
+            if best is None or (sim, p2) > best:
+                best = (sim, p2)
+        matched = best[1] if best is not None and best[0] >= threshold else None
+        s, n, c, u, rl, tl = out.get(product, (0, 0, 0, 0, 0, 0))
+        out[product] = (s + 1, n + lines, c + (matched == product), u + (matched is None), rl + (lines if matched == product else 0), tl + lines)
+    return {p: (s, n, c, u, c / s, rl / tl) for p, (s, n, c, u, rl, tl) in out.items()}
+
+
+def test_matcher_accuracy_equals_brute_force(spark):
+    # Made-up spellings, including an empty-looking one and an unmapped name that must be ignored.
+    data = [
+        ("latte", "latte", 5), ("late", "latte", 2), ("lattee", "latte", 1), ("caffe latte", "latte", 3),
+        ("mocha", "mocha", 4), ("mocca", "mocha", 1), ("moka", "mocha", 2), ("mocha x", "mocha", 1),
+        ("donut", "donut", 6), ("donat", "donut", 2), ("doughnut", "donut", 1), ("x", "donut", 1),
+        ("teh tarik", None, 9),
+    ]
+    spell = spark.createDataFrame(data, "parsed_name string, product string, lines long")
+    folds = 3
+    with_fold = spell.filter(F.col("product").isNotNull()).select(
+        "parsed_name", "product", "lines", N.spelling_fold("parsed_name", folds).alias("f")
+    )
+    expected = _brute_force_accuracy([tuple(r) for r in with_fold.collect()], folds, N.MATCH_THRESHOLD)
+    got = {
+        r.product_name: (r.spellings, r.lines, r.correct, r.unmatched, r.accuracy, r.line_accuracy)
+        for r in N.matcher_accuracy(spell, folds).collect()
+    }
+    assert set(got) == set(expected)
+    for p, want in expected.items():
+        assert got[p][:4] == want[:4]
+        assert math.isclose(got[p][4], want[4]) and math.isclose(got[p][5], want[5])
+
+
+def test_matcher_accuracy_on_sales_history(spark, mid_dir):
+    spell = N.spelling_table(parsed_spellings(read_receipts(spark, mid_dir), read_prices(spark, mid_dir)))
+    report = N.matcher_accuracy(spell).collect()
+    mapped = spell.filter(F.col("product").isNotNull())
+    assert sum(r.spellings for r in report) == mapped.count()
+    assert sum(r.lines for r in report) == mapped.agg(F.sum("lines")).first()[0]
+    overall = sum(r.correct for r in report) / sum(r.spellings for r in report)
+    assert overall >= 0.8

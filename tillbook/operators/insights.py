@@ -31,6 +31,7 @@ from tillbook.operators.sizing import bounded_broadcast
 FORECAST_HORIZON = 14
 FORECAST_WEEKS = 8
 MATCH_THRESHOLD = 0.38
+MATCH_FOLDS = 5
 UNUSUAL_SCORE = 3.0
 
 
@@ -116,33 +117,88 @@ def product_profiles(spellings: DataFrame) -> DataFrame:
     return weights.join(norms, "product")
 
 
-def match_names(names: DataFrame, profiles: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
+def match_names(
+    names: DataFrame, profiles: DataFrame, threshold: float = MATCH_THRESHOLD, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Best product for each name in ``names.parsed_name`` by trigram cosine similarity.
 
-    Returns parsed_name, matched_product (NULL below ``threshold``), similarity.
+    ``by`` names extra key columns present in both inputs (such as a fold):
+    a name is then scored only against the profile rows with its own keys.
+    Returns the ``by`` columns, parsed_name, matched_product (NULL below
+    ``threshold``), similarity.
     """
-    grams = names.select("parsed_name", F.explode(trigrams("parsed_name")).alias("gram")).distinct()
-    sizes = grams.groupBy("parsed_name").agg(F.count(F.lit(1)).alias("_n"))
-    # One profile row per (menu product, trigram): bounded by the menu, checked before broadcasting.
+    keys = [*by, "parsed_name"]
+    grams = names.select(*keys, F.explode(trigrams("parsed_name")).alias("gram")).distinct()
+    sizes = grams.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    # One profile row per (key, menu product, trigram): bounded by the menu, checked before broadcasting.
     scored = (
-        grams.join(bounded_broadcast(profiles), "gram")
-        .groupBy("parsed_name", "product")
+        grams.join(bounded_broadcast(profiles), [*by, "gram"])
+        .groupBy(*keys, "product")
         .agg(F.sum("w").alias("_dot"), F.first("norm").alias("_norm"))
-        .join(sizes, "parsed_name")
+        .join(sizes, keys)
         .withColumn("similarity", F.col("_dot") / (F.col("_norm") * F.sqrt(F.col("_n"))))
     )
-    best = scored.groupBy("parsed_name").agg(
+    best = scored.groupBy(*keys).agg(
         F.max_by(F.struct("similarity", "product"), F.struct("similarity", F.col("product"))).alias("_b")
     )
-    out = names.select("parsed_name").distinct().join(best, "parsed_name", "left")
+    out = names.select(*keys).distinct().join(best, keys, "left")
     sim = F.coalesce(F.col("_b.similarity"), F.lit(0.0))
     return out.select(
-        "parsed_name",
+        *keys,
         F.when(sim >= F.lit(threshold), F.col("_b.product")).alias("matched_product"),
         sim.alias("similarity"),
     )
 
 
+def spelling_fold(name: str | Column, folds: int) -> Column:
+    """Fold (0 .. folds-1) of a spelling: a hash of the text, so it is repeatable and partition-independent."""
+    col = F.col(name) if isinstance(name, str) else name
+    return F.pmod(F.xxhash64(col), F.lit(folds)).cast("int")
+
+
+def fold_profiles(mapped: DataFrame, folds: int) -> DataFrame:
+    """(_fold, product, gram, w, norm): each fold's profiles, learned from the spellings of the other folds.
+
+    A fold's weight is the whole weight less the fold's own count, so all
+    folds come from one aggregate; the result has at most ``folds`` rows per
+    (menu product, trigram).
+    """
+    grams = mapped.select("_fold", "product", F.explode(trigrams("parsed_name")).alias("gram"))
+    in_fold = grams.groupBy("_fold", "product", "gram").agg(F.count(F.lit(1)).alias("_wf"))
+    total = in_fold.groupBy("product", "gram").agg(F.sum("_wf").alias("_w"))
+    every_fold = total.select("product", "gram", "_w", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("_fold"))
+    weights = (
+        every_fold.join(in_fold, ["_fold", "product", "gram"], "left")
+        .select("_fold", "product", "gram", (F.col("_w") - F.coalesce(F.col("_wf"), F.lit(0))).cast("double").alias("w"))
+        .filter(F.col("w") > 0)
+    )
+    norms = weights.groupBy("_fold", "product").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    return weights.join(norms, ["_fold", "product"])
+
+
+def matcher_accuracy(spellings: DataFrame, folds: int = MATCH_FOLDS, threshold: float = MATCH_THRESHOLD) -> DataFrame:
+    """Cross-validated accuracy of the name matcher per menu product.
+
+    Every spelling that maps to a menu product is held out once: spellings
+    are cut into ``folds`` folds by a hash of their text, and each is matched
+    against profiles learned from the other folds.  Columns: product_name,
+    spellings, lines, correct, unmatched, accuracy (share of spellings matched
+    to their own product) and line_accuracy (the same, weighted by lines).
+    """
+    mapped = spellings.filter(F.col("product").isNotNull()).withColumn("_fold", spelling_fold("parsed_name", folds))
+    matched = match_names(mapped, fold_profiles(mapped, folds), threshold, by=("_fold",))
+    judged = mapped.join(matched, ["_fold", "parsed_name"])
+    right = F.col("matched_product") == F.col("product")
+    return judged.groupBy(F.col("product").alias("product_name")).agg(
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.count(F.when(right, 1)).alias("correct"),
+        F.count(F.when(F.col("matched_product").isNull(), 1)).alias("unmatched"),
+        (F.count(F.when(right, 1)) / F.count(F.lit(1))).alias("accuracy"),
+        (F.sum(F.when(right, F.col("lines")).otherwise(0)) / F.sum("lines")).alias("line_accuracy"),
+    )
+
+
 def name_matcher(spellings: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Unmapped parsed names with their suggested menu product, learned from the mapped names.
 

@@ -1,8 +1,8 @@
 """Learned views of the sales history, each taking ``(spark, base_dir)``.
 
 Their outputs are not fixed by a reference answer; tests check them by
-back-testing (forecast), held-out accuracy (name matcher) and exact recounts
-(anomaly scores).
+back-testing (forecast), held-out accuracy (name matcher), a brute-force
+recount (its cross-validated report) and exact recounts (anomaly scores).
 """
 
 from __future__ import annotations
@@ -42,6 +42,12 @@ def product_name_matcher(spark: SparkSession, base_dir: str) -> DataFrame:
     return N.name_matcher(spellings)
 
 
+def product_name_matcher_eval(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per menu product, how often the name matcher recovers its spellings when they are held out."""
+    spellings = N.spelling_table(parsed_spellings(stages.receipts(spark, base_dir), stages.prices(spark, base_dir)))
+    return N.matcher_accuracy(spellings)
+
+
 def payment_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Receipt and cashier scores for unusual payment differences."""
     receipts = per_receipt(stages.staged_fact(spark, base_dir)).withColumnRenamed("total_bayar_kasir", "total_bayar")
