@@ -58,6 +58,15 @@ def test_dense_ids_have_no_global_window(spark, small_dir):
     assert any("transaction_id" in w for w in windows)
 
 
+def test_line_counts_read_the_receipt_text_once(spark, small_dir):
+    # The per-receipt line counts feed both the bucket totals and the per-bucket
+    # running sums; both must share one shuffle instead of scanning the text twice.
+    df = iq.receipt_details(spark, small_dir)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in final
+
+
 def test_read_source_rejects_changed_schema(spark, scratch_dir):
     bad = os.path.join(scratch_dir, "receipts.parquet")
     spark.createDataFrame([(1, "x")], "transaction_id int, items_text string").write.parquet(bad)

@@ -195,7 +195,13 @@ def line_items(
 
     spark = receipts.sparkSession
     bounds = range_bounds(receipts, RECEIPT_KEY, n_buckets or default_bucket_count(spark))
-    sizes = receipts.select(RECEIPT_KEY, distinct_name_count("items_text", rules.suffix).alias("_n")).distinct()
+    # Receipts without a number never join their start below.  Filtering them
+    # here too keeps both uses of ``sizes`` identical, so their shuffle is reused.
+    sizes = (
+        receipts.filter(F.col(RECEIPT_KEY).isNotNull())
+        .select(RECEIPT_KEY, distinct_name_count("items_text", rules.suffix).alias("_n"))
+        .distinct()
+    )
     starts = group_starts(sizes, RECEIPT_KEY, "_n", bounds)
 
     unique = distinct_receipts(receipts).join(starts, RECEIPT_KEY)

@@ -65,7 +65,11 @@ def with_bucket(df: DataFrame, key: str, bounds: list[int], out: str) -> DataFra
     tmp = f"{out}_key"
     bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")
     keyed = df.withColumn(tmp, F.col(key).cast("double"))
-    return bucketizer.transform(keyed).withColumn(out, F.col(out).cast("int")).drop(tmp)
+    # Keys are never NULL, so neither is the bucket; saying so lets joins on
+    # the bucket add no NULL filter, and plans that read ``df`` twice stay
+    # identical (their shuffles are then reused).
+    bucket = F.coalesce(F.col(out).cast("int"), F.lit(0))
+    return bucketizer.transform(keyed).withColumn(out, bucket).drop(tmp)
 
 
 def group_starts(sizes: DataFrame, group_key: str, size_col: str, bounds: list[int]) -> DataFrame:
