@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.sizing import bounded_broadcast
+from tillbook.sources.store import checkpoint_root
 
 FORECAST_HORIZON = 14
 FORECAST_WEEKS = 8
@@ -223,6 +224,11 @@ def payment_anomaly_scores(receipt_totals: DataFrame, unusual: float = UNUSUAL_S
         F.lower(F.trim("cashier_name")).alias("cashier"),
         (F.col("total_bayar") - F.col("system_total")).alias("selisih_pembayaran"),
     )
+    # The overall count and rate and the scores all read these narrow rows;
+    # storing them once in the shared checkpoint folder keeps the line items
+    # from being rebuilt for each.
+    checkpoint_root(scored.sparkSession)
+    scored = scored.checkpoint()
     total = scored.agg(F.count(F.lit(1))).scalar()
     shares = scored.groupBy("selisih_pembayaran").agg(
         (F.count(F.lit(1)) / total.cast("double")).alias("difference_share")
