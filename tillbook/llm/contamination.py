@@ -12,6 +12,7 @@ a time, and only the stretches left over are streamed.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
@@ -149,7 +150,7 @@ def _automata(items: DataFrame, window: int) -> Iterator[PassageAutomaton]:
     yield PassageAutomaton(block, window)
 
 
-def _matcher(shared, text_at: int):
+def _matcher(shared):
     """Adds the hit spans and item names of one automaton to those that earlier ones have found."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,9 +158,9 @@ def _matcher(shared, text_at: int):
         shortest = min((size for found in automaton.windows.values() for size, _ in found), default=1)
         for batch in batches:
             n_words = np.zeros(len(batch), np.int64)
-            spans = batch.column(text_at + 2).to_pylist()
-            names = batch.column(text_at + 3).to_pylist()
-            for part in text_slices(batch.column(text_at)):
+            spans = batch.column(3).to_pylist()
+            names = batch.column(4).to_pylist()
+            for part in text_slices(batch.column(1)):
                 words = part.words(ALPHANUMERIC)
                 hashes = words.hashes()
                 rows = slice(part.first_row, part.first_row + len(part.offsets) - 1)
@@ -179,7 +180,7 @@ def _matcher(shared, text_at: int):
                                 own += [base + a, base + b]
                             names[first] = items.union(names[first])
                         start, row = stop, row + 1
-            columns = batch.columns[: text_at + 1] + [
+            columns = batch.columns[:2] + [
                 pa.array(n_words),
                 pa.array(spans, pa.list_(pa.int64())),
                 pa.array([sorted(x) for x in names], pa.list_(pa.string())),
@@ -189,23 +190,39 @@ def _matcher(shared, text_at: int):
     return run
 
 
+def _disjoint(spans: list[int]) -> list[int]:
+    """Starts and ends of the same places, in order and without overlaps."""
+    out: list[int] = []
+    for a, b in sorted(zip(spans[::2], spans[1::2])):
+        if out and a <= out[-1]:
+            out[-1] = max(out[-1], b)
+        else:
+            out += [a, b]
+    return out
+
+
 def _count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the spans of the last but one column by disjoint ones in order, and add the words they cover."""
+    """Merge the spans of all automata and add the number of words they cover."""
     for batch in batches:
-        merged, hits = [], []
-        for spans in batch.column("spans").to_pylist():
-            out: list[int] = []
-            for a, b in sorted(zip(spans[::2], spans[1::2])):
-                if out and a <= out[-1]:
-                    out[-1] = max(out[-1], b)
-                else:
-                    out += [a, b]
-            merged.append(out)
-            hits.append(sum(out[1::2]) - sum(out[::2]))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("n_words"), pa.array(hits, pa.int64()), pa.array(merged, pa.list_(pa.int64())), batch.column("items")],
-            ["doc_id", "n_words", "n_hit", "spans", "items"],
-        )
+        merged = [_disjoint(spans) for spans in batch.column("spans").to_pylist()]
+        hits = [sum(x[1::2]) - sum(x[::2]) for x in merged]
+        columns = dict(zip(batch.schema.names, batch.columns))
+        columns |= {"spans": pa.array(merged, pa.list_(pa.int64())), "n_hit": pa.array(hits, pa.int64())}
+        yield pa.RecordBatch.from_pydict(columns)
+
+
+def _matched(docs: DataFrame, items: DataFrame, window: int, key, key_type: str) -> DataFrame:
+    """``key, text, n_words, spans, items`` of each document, streamed through one automaton after the other."""
+    schema = f"key {key_type}, text string, n_words long, spans array<long>, items array<string>"
+    start = docs.select(
+        key.alias("key"),
+        "text",
+        F.lit(0).cast("long").alias("n_words"),
+        F.array().cast("array<long>").alias("spans"),
+        F.array().cast("array<string>").alias("items"),
+    )
+    context = docs.sparkSession.sparkContext
+    return reduce(lambda df, automaton: df.mapInArrow(_matcher(context.broadcast(automaton)), schema), _automata(items, window), start)
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
@@ -219,23 +236,57 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 13) -> DataF
     handled one by one, so repeated rows get the same values each, and an empty table
     gives an empty result.
     """
-    spark = docs.sparkSession
-    schema = "doc_id long, text string, n_words long, spans array<long>, items array<string>"
-    start = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        "text",
-        F.lit(0).cast("long").alias("n_words"),
-        F.array().cast("array<long>").alias("spans"),
-        F.array().cast("array<string>").alias("items"),
-    )
-    found = reduce(
-        lambda df, automaton: df.mapInArrow(_matcher(spark.sparkContext.broadcast(automaton), 1), schema),
-        _automata(items, window),
-        start,
-    )
-    return found.drop("text").mapInArrow(
-        _count_hits, "doc_id long, n_words long, n_hit long, spans array<long>, items array<string>"
-    )
+    found = _matched(docs, items, window, F.col("doc_id").cast("long"), "long").drop("text")
+    counted = found.mapInArrow(_count_hits, "key long, n_words long, spans array<long>, items array<string>, n_hit long")
+    return counted.select(F.col("key").alias("doc_id"), "n_words", "n_hit", "spans", "items")
+
+
+_WORD = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
+
+
+def cut_words(text: str, spans: list[int]) -> str:
+    """``text`` without the words from each start to each end, and without what stands between them."""
+    places = [m.span() for m in _WORD.finditer(text)]
+    out, done = [], 0
+    for a, b in zip(spans[::2], spans[1::2]):
+        out.append(text[done : places[a][0]])
+        done = places[b - 1][1]
+    return "".join([*out, text[done:]])
+
+
+def _cutter(one_in: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, keep = batch.column("text").to_pylist(), []
+            for i, (spans, n_words) in enumerate(zip(batch.column("spans").to_pylist(), batch.column("n_words").to_pylist())):
+                if spans:
+                    spans = _disjoint(spans)
+                    keep.append((sum(spans[1::2]) - sum(spans[::2])) * one_in < n_words)
+                    texts[i] = cut_words(texts[i], spans) if keep[-1] else None
+                else:
+                    keep.append(True)
+            out = pa.RecordBatch.from_arrays([batch.column("key"), pa.array(texts, pa.string())], ["key", "text"])
+            yield out.filter(pa.array(keep, pa.bool_()))
+
+    return run
+
+
+def remove_benchmark(docs: DataFrame, items: DataFrame, window: int = 13, one_in: int = 20) -> DataFrame:
+    """``docs`` (text and any other columns) without benchmark passages.
+
+    A document of which at least one in ``one_in`` words is hit goes as a whole; from
+    the others the hit words are cut out, and ``n_chars``, if there, is brought up to
+    date where that happens.  Everything else is passed on as it is, NULL texts too.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    rest = F.struct(*[F.col(f"`{c}`") for c in others], F.length("text").alias("_length"))
+    kind = docs.select(rest.alias("r")).schema[0].dataType.simpleString()
+    left = _matched(docs, items, window, rest, kind).mapInArrow(_cutter(one_in), f"key {kind}, text string")
+    columns = {c: F.col(f"key.`{c}`") for c in others} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        length = F.length("text")
+        columns["n_chars"] = F.when(length != F.col("key._length"), length.cast(docs.schema["n_chars"].dataType)).otherwise(columns["n_chars"])
+    return left.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def is_contaminated(n_hit="n_hit", n_words="n_words", one_in: int = 20):
