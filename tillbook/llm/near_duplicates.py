@@ -6,10 +6,10 @@ of another bin chosen by a second hash (optimal densification), so short texts g
 whole signatures too.  Documents that agree in all bins of a band share a bucket.
 
 Equal sets are merged first, so a text that occurs a million times is one node.
-Each bucket then yields a star: its smallest document against all others.  Links
-are confirmed on the full sets.  What a star may have missed are links between
-documents of a bucket that are still in different components, so only those pairs
-are compared in a second step; the pairs of a large group are never listed.
+Each bucket then yields a star: one document against those not yet grouped with it.
+Links are confirmed on the full sets.  After a few turns with other centres, buckets
+hold few documents that are still apart; of those, the pairs that share enough bands
+to be near duplicates are compared one by one, so no link depends on the centres drawn.
 """
 
 from __future__ import annotations
@@ -28,6 +28,11 @@ from tillbook.sources.store import checkpoint_root
 
 BINS = 256
 BAND_ROWS = 6
+#: Times that each unsettled bucket is compared with a centre before its remaining pairs are looked at.
+STAR_TURNS = 3
+#: Lowest bits of the signature that a pair has in common to be compared after that, as a share.
+#: It is 0.9 on average at a similarity of 0.8, and half of the rest more at any other.
+COMMON_BITS = 0.845
 _ODD = np.random.default_rng(7).integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -72,13 +77,18 @@ def _signed(x: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(x).view(np.int64)
 
 
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    bounds = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), rows.ravel())
+
+
 def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = BINS // BAND_ROWS
         for batch in batches:
             n = len(batch)
             counts, keys = np.zeros(n, np.int64), np.zeros((n, 2), np.uint64)
-            minima = np.zeros((n, bands * BAND_ROWS), np.uint64)
+            minima = np.zeros((n, BINS), np.uint64)
             for part in text_slices(batch.column(1)):
                 words = part.words(NON_SPACE)
                 hashes = words.hashes()
@@ -88,13 +98,14 @@ def _sketches(size: int):
                         row = part.first_row + i
                         counts[row] = len(own)
                         keys[row] = mix(own).sum(), mix(own ^ _ODD[0]).sum()
-                        minima[row] = bin_minima(own)[: bands * BAND_ROWS]
-            joined = (minima.reshape(n, bands, BAND_ROWS) * _ODD[:BAND_ROWS]).sum(axis=2, dtype=np.uint64)
+                        minima[row] = bin_minima(own)
+            bits = np.packbits((mix(minima) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+            banded = minima[:, : bands * BAND_ROWS].reshape(n, bands, BAND_ROWS)
+            joined = (banded * _ODD[:BAND_ROWS]).sum(axis=2, dtype=np.uint64)
             joined = _signed(mix(joined + np.arange(bands, dtype=np.uint64) * _ODD[9]))
-            lists = pa.ListArray.from_arrays(np.arange(0, n * bands + 1, bands, dtype=np.int32), joined.ravel())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts), pa.array(_signed(keys[:, 0])), pa.array(_signed(keys[:, 1])), lists],
-                ["doc_id", "n_shingles", "k1", "k2", "bands"],
+                [batch.column(0), pa.array(counts), *(pa.array(_signed(k)) for k in keys.T), _lists(joined), _lists(bits)],
+                ["doc_id", "n_shingles", "k1", "k2", "bands", "bits"],
             )
 
     return run
@@ -124,6 +135,24 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(shared * 100 >= union * percent).select("a", "b")
 
 
+def _alike(n, m, percent: int):
+    """Sets that share ``percent`` per cent of their union cannot differ more in size."""
+    return F.least(n, m) * 100 >= F.greatest(n, m) * percent
+
+
+def _placed(members: DataFrame, found: DataFrame, draw) -> DataFrame:
+    """The buckets that hold several components, each row with its component and the bucket's centre, drawn by ``draw``."""
+    own = members.join(found.withColumnRenamed("node", "id"), "id", "left").select(
+        "band", "id", "n", F.coalesce("component", "id").alias("component")
+    )
+    centres = own.groupBy("band").agg(
+        F.min_by(F.struct("id", "component", "n"), draw).alias("hub"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+    )
+    return own.join(centres.filter("low != high").select("band", "hub"), "band")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (doc_id, text).
 
@@ -136,16 +165,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select("doc_id", "text")
-    schema = "doc_id long, n_shingles long, k1 long, k2 long, bands array<long>"
+    schema = "doc_id long, n_shingles long, k1 long, k2 long, bands array<long>, bits array<long>"
     sketches = texts.mapInArrow(_sketches(shingle_words), schema).checkpoint()
     distinct = (
         sketches.filter("n_shingles > 0")
         .groupBy("k1", "k2")
-        .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
+        .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
     )
     buckets = distinct.select("id", "n", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("size")).filter("size > 1")
-    members = buckets.join(shared.select("band", "hub"), "band").checkpoint()
+    shared = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1").select("band")
+    members = buckets.join(shared, "band").checkpoint()
 
     needed = members.select(F.col("id").alias("doc_id")).distinct()
     sets = (
@@ -153,29 +182,36 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .mapInArrow(_sets(shingle_words), "id long, shingles array<long>")
         .checkpoint()
     )
-    stars = members.filter("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    links = _confirmed(stars, sets, percent).checkpoint()
-    found = connected_components(links)
-
-    placed = members.join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", "n", F.coalesce("component", "id").alias("component")
-    )
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_buckets = placed.join(split.filter("low != high").select("band"), "band").checkpoint()
-    x, y = open_buckets.alias("x"), open_buckets.alias("y")
-    alike = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent
-    missed = (
-        x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component")) & alike)
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        .distinct()
-        .join(stars, ["a", "b"], "left_anti")
-    )
-    found = connected_components(links.union(_confirmed(missed, sets, percent)))
+    found = docs.sparkSession.createDataFrame([], "node long, component long")
+    for turn in range(STAR_TURNS):
+        # The first turn takes the same document as the centre of all its buckets, which settles
+        # most groups with few comparisons; later ones try other centres for what is left.
+        draw = F.xxhash64("id") if turn == 0 else F.xxhash64("id", "band", F.lit(turn))
+        placed = _placed(members, found, draw)
+        apart = F.col("component") != F.col("hub.component")
+        pairs = placed.filter(apart & _alike(F.col("n"), F.col("hub.n"), percent)).select(
+            F.col("hub.id").alias("a"), F.col("id").alias("b")
+        )
+        found = connected_components(_confirmed(pairs.distinct(), sets, percent).union(found))
+
+    left = _placed(members, found, F.xxhash64("id")).join(distinct.select("id", "bands", "bits"), "id")
+    x, y = left.alias("x"), left.alias("y")
+    different = sum(F.bit_count(F.col("x.bits")[k].bitwiseXOR(F.col("y.bits")[k])) for k in range(BINS // 64))
+    missed = x.join(
+        y,
+        (F.col("x.band") == F.col("y.band"))
+        & (F.col("x.component") < F.col("y.component"))
+        & _alike(F.col("x.n"), F.col("y.n"), percent)
+        & (different <= int(BINS * (1 - COMMON_BITS)))
+        # A pair meets in many buckets and is taken from one.
+        & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")),
+    ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    found = connected_components(_confirmed(missed, sets, percent).union(found))
 
     groups = distinct.select("k1", "k2", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
     groups = groups.select("k1", "k2", F.coalesce("component", "id").alias("component_id"))
     return (
-        sketches.drop("bands")
+        sketches.drop("bands", "bits")
         .join(groups, ["k1", "k2"], "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
