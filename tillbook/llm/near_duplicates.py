@@ -30,6 +30,8 @@ BINS = 256
 BAND_ROWS = 6
 #: Times that each unsettled bucket is compared with a centre before its remaining pairs are looked at.
 STAR_TURNS = 3
+#: Shingles, of eight bytes each, that may be broadcast.
+BROADCAST_SHINGLES = 2_000_000
 #: Lowest bits of the signature that a pair has in common to be compared after that, as a share.
 #: It is 0.9 on average at a similarity of 0.8, and half of the rest more at any other.
 COMMON_BITS = 0.845
@@ -126,10 +128,17 @@ def _sets(size: int):
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets share at least ``percent`` per cent of their union."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
-    both = pairs.join(right, "b").join(left, "a")
+    """The pairs (a, b) whose sets share at least ``percent`` per cent of their union.
+
+    Many pairs of few documents are common in large groups of copies.  Their sets are
+    sent to the pairs if they take at most BROADCAST_SHINGLES, else both are shuffled.
+    """
+    pairs = pairs.checkpoint()
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    own = sets.join(ids, "id", "left_semi")
+    if (own.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_SHINGLES:
+        own = F.broadcast(own)
+    both = pairs.join(own.toDF("b", "sb"), "b").join(own.toDF("a", "sa"), "a")
     shared = F.size(F.array_intersect("sa", "sb"))
     union = F.size("sa") + F.size("sb") - shared
     return both.filter(shared * 100 >= union * percent).select("a", "b")
