@@ -31,6 +31,8 @@ ORDINARY_WORDS = 12_000
 TOXIC_WORDS = 160
 
 _LETTERS = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Put before each window: zstandard stores short data as it is unless it saves several bytes, which this run does.
+_RUN = b" " * 64
 _WORD = re.compile(_LETTERS.encode())
 _GAINS = ["first", "second", "third", "mean", "share", "windows"]
 
@@ -41,7 +43,7 @@ class Dictionaries:
     toxic: bytes
 
     def compressors(self) -> list[zstandard.ZstdCompressor]:
-        """One compressor per dictionary; both differ in nothing but the toxic words put before the ordinary ones."""
+        """One compressor per dictionary; where one has the toxic words, nearest to the text, the other has nothing of use."""
         parameters = zstandard.ZstdCompressionParameters(
             format=zstandard.FORMAT_ZSTD1_MAGICLESS,
             strategy=zstandard.STRATEGY_LAZY,
@@ -49,13 +51,13 @@ class Dictionaries:
             chain_log=16,
             hash_log=16,
             search_log=4,
-            min_match=5,
+            min_match=6,
             target_length=16,
             write_content_size=0,
             write_dict_id=0,
         )
         out = []
-        for content in (self.ordinary, self.toxic + self.ordinary):
+        for content in (self.ordinary + bytes(len(self.toxic)), self.ordinary + self.toxic):
             data = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             data.precompute_compress(compression_params=parameters)
             out.append(zstandard.ZstdCompressor(dict_data=data, compression_params=parameters))
@@ -86,7 +88,7 @@ def gains(compressors: list[zstandard.ZstdCompressor], text: str) -> list[float]
     """The bytes that the toxic words save: in the three best windows, on average, the share of windows, their number."""
     plain, toxic = compressors
     words = _WORD.findall(text.encode().lower())
-    windows = (b" " + b" ".join(words[i : i + WINDOW]) + b" " for i in range(0, len(words), WINDOW))
+    windows = (_RUN + b" ".join(words[i : i + WINDOW]) + b" " for i in range(0, len(words), WINDOW))
     saved = np.array([len(plain.compress(w)) - len(toxic.compress(w)) for w in windows] or [0], np.float64)
     best = np.sort(np.concatenate([saved, [0, 0]]))[::-1]
     return [*best[:3], saved.mean(), (saved >= 3).mean(), float(len(saved))]
