@@ -54,7 +54,9 @@ def template_postings(spark: SparkSession) -> DataFrame:
         for offset, word in enumerate(words):
             if word != "_":
                 rows.append((number, label, number < len(PHRASES), word, offset, first <= offset < first + len(key), len(key)))
-    return spark.createDataFrame(rows, "template int, label string, base boolean, word string, offset int, key boolean, keys int")
+    names = ["template", "label", "base", "word", "offset", "key", "keys"]
+    structs = [F.struct(*[F.lit(value).alias(name) for name, value in zip(names, row)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
 
 
 def license_statements(docs: DataFrame) -> DataFrame:

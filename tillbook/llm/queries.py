@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import contamination, mixing, near_duplicates, personal_data, quality
+from tillbook.llm import (
+    contamination,
+    licenses,
+    mixing,
+    near_duplicates,
+    page_text,
+    personal_data,
+    quality,
+    toxicity,
+    vector_duplicates,
+)
 from tillbook.llm.labelled import held_out
 from tillbook.sources.tables import table_path
 
@@ -23,17 +33,36 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     return personal_data.personal_data(corpus_table(spark, base_dir, "documents"))
 
 
+def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which licences each document names, and where."""
+    return licenses.license_statements(corpus_table(spark, base_dir, "documents"))
+
+
 def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their four-word shingles."""
     return near_duplicates.near_duplicates(corpus_table(spark, base_dir, "documents"), shingle_words=4, percent=80)
 
 
+def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of vectors linked by a cosine of at least 0.9."""
+    return vector_duplicates.near_duplicate_vectors(corpus_table(spark, base_dir, "embeddings"), cosine=0.9)
+
+
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words a mix by source weights takes from each document."""
     mixed = mixing.mix_sources(corpus_table(spark, base_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score and verdict per document; a fifth of the labels is held out for testing."""
+    test = held_out(5, 0)
+    scores = toxicity.toxicity_scores(
+        corpus_table(spark, base_dir, "documents"), corpus_table(spark, base_dir, "labels"), ~test
+    )
+    return scores.select("doc_id", test.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document stands in the benchmark, and in which items."""
     found = contamination.benchmark_hits(
@@ -49,6 +78,11 @@ def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def article_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article text of each web page."""
+    return page_text.page_texts(corpus_table(spark, base_dir, "pages"))
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score and verdict per document; a quarter of the labels is held out for testing."""
     test = held_out(4, 2)
