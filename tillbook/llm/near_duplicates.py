@@ -88,27 +88,25 @@ def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = BINS // BAND_ROWS
         for batch in batches:
-            n = len(batch)
-            counts, keys = np.zeros(n, np.int64), np.zeros((n, 2), np.uint64)
-            minima = np.zeros((n, BINS), np.uint64)
             for part in text_slices(batch.column(1)):
+                n = len(part.offsets) - 1
+                counts, keys, minima = np.zeros(n, np.int64), np.zeros((n, 2), np.uint64), np.zeros((n, BINS), np.uint64)
                 words = part.words(NON_SPACE)
                 hashes = words.hashes()
-                for i in range(len(part.offsets) - 1):
+                for i in np.flatnonzero(np.diff(words.rows)):
                     own = shingle_hashes(words, hashes, i, size)
-                    if len(own):
-                        row = part.first_row + i
-                        counts[row] = len(own)
-                        keys[row] = mix(own).sum(), mix(own ^ _ODD[0]).sum()
-                        minima[row] = bin_minima(own)
-            bits = np.packbits((mix(minima) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
-            banded = minima[:, : bands * BAND_ROWS].reshape(n, bands, BAND_ROWS)
-            joined = (banded * _ODD[:BAND_ROWS]).sum(axis=2, dtype=np.uint64)
-            joined = _signed(mix(joined + np.arange(bands, dtype=np.uint64) * _ODD[9]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts), *(pa.array(_signed(k)) for k in keys.T), _lists(joined), _lists(bits)],
-                ["doc_id", "n_shingles", "k1", "k2", "bands", "bits"],
-            )
+                    counts[i] = len(own)
+                    keys[i] = mix(own).sum(), mix(own ^ _ODD[0]).sum()
+                    minima[i] = bin_minima(own)
+                bits = np.packbits((mix(minima) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+                banded = minima[:, : bands * BAND_ROWS].reshape(n, bands, BAND_ROWS)
+                joined = (banded * _ODD[:BAND_ROWS]).sum(axis=2, dtype=np.uint64)
+                joined = _signed(mix(joined + np.arange(bands, dtype=np.uint64) * _ODD[9]))
+                columns = [pa.array(counts), *(pa.array(_signed(k)) for k in keys.T), _lists(joined), _lists(bits)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(part.first_row, n), *columns],
+                    ["doc_id", "n_shingles", "k1", "k2", "bands", "bits"],
+                )
 
     return run
 
