@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from tillbook.plans.insight_queries import parsed_spellings
 from tillbook.sources.tables import read_prices, read_receipts
 
 
-def test_forecast_beats_flat_mean_on_held_out_weeks(spark, mid_dir):
+def test_forecast_is_close_to_flat_mean_where_weekdays_are_alike(spark, mid_dir):
     fact = I.sales_lines_full(I.line_items(read_receipts(spark, mid_dir), read_prices(spark, mid_dir), with_ids=False))
     daily = {(r.product_name, r.tanggal): r.units for r in N.daily_units(fact).collect()}
     last = max(d for _, d in daily)
@@ -34,6 +35,17 @@ def test_forecast_beats_flat_mean_on_held_out_weeks(spark, mid_dir):
     assert err_model <= err_flat * 1.05
 
 
+def test_forecast_of_closed_days_and_new_products(spark):
+    # Sales made up for the test: closed on Sundays; tea is sold for the last week only; one date is a typing error.
+    days = [date(2025, 3, 1) + timedelta(days=i) for i in range(70)]
+    sales = [("latte", d, 10) for d in days if d.isoweekday() != 7] + [("tea", d, 10) for d in days[-7:] if d.isoweekday() != 7]
+    fact = spark.createDataFrame(sales + [("latte", date(2999, 1, 1), 1)], "product_name string, tanggal date, quantity long")
+    got = N.demand_forecast(fact).collect()
+    assert len(got) == 28 and min(r.tanggal for r in got) == days[-1] + timedelta(days=1)
+    for r in got:
+        assert r.units_forecast == 0 if r.tanggal.isoweekday() == 7 else abs(r.units_forecast - 10) < 0.5
+
+
 def test_name_matcher_held_out_accuracy(spark, mid_dir):
     spell = N.spelling_table(parsed_spellings(read_receipts(spark, mid_dir), read_prices(spark, mid_dir)))
     mapped = spell.filter(F.col("product").isNotNull())

@@ -10,7 +10,7 @@ from tests.conftest import rows
 from tests.fixture_data import write_tables
 from tillbook.plans import incremental, jobs
 from tillbook.plans import sales_queries as sq
-from tillbook.sources.tables import read_prices, read_receipts
+from tillbook.sources.tables import read_points, read_prices, read_receipts
 
 STAGES = ["clean_customers", "price_list_ids", "receipt_details", "receipt_validation", "balanced_receipts", "sales_lines_full", "earned_points"]
 
@@ -56,7 +56,7 @@ def test_ingest_with_repeats_and_restart(spark, small_dir, scratch_dir):
     incremental.ingest_receipts(spark, paths[:2], store)
     # A batch written but stopped before its commit: its partition is ignored and rewritten.
     half = incremental.BatchStore(spark, store)
-    half.write("receipts", incremental.batch_id_for(paths[2]), incremental.read_receipt_batch(spark, paths[2]).limit(3))
+    half.write("receipts", incremental.batch_id_for(incremental.read_receipt_batch(spark, paths[2])), incremental.read_receipt_batch(spark, paths[2]).limit(3))
     result = incremental.ingest_receipts(spark, paths + [paths[0], paths[3]], store)
     want = read_receipts(spark, small_dir).dropDuplicates(["transaction_id"])
     assert rows(result) == rows(want)
@@ -85,3 +85,23 @@ def test_ledger_upsert_is_idempotent(spark, small_dir, scratch_dir):
     v2 = incremental.upsert_points_ledger(v1, read_receipts(spark, small_dir), store, "2")
     assert rows(v1) == rows(v2)
     assert v1.count() == read_points(spark, small_dir).count()
+
+
+def test_new_rows_at_a_known_path_arrive(spark, scratch_dir):
+    # Receipts are made up for the test.
+    path, store = os.path.join(scratch_dir, "inbox.parquet"), os.path.join(scratch_dir, "store")
+    receipt = lambda i: (i, None, "Ana", None, "Latte", 10)
+    for ids in ([1, 2], [2, 3], [3, 2]):
+        spark.createDataFrame([receipt(i) for i in ids], incremental.RECEIPTS_SCHEMA).write.mode("overwrite").parquet(path)
+        got = incremental.ingest_receipts(spark, [path], store)
+        batches = incremental.BatchStore(spark, store).log().count()
+    assert sorted(r.transaction_id for r in got.collect()) == [1, 2, 3]
+    assert batches == 2
+
+
+def test_ledger_version_is_stored_with_its_audit(spark, small_dir, scratch_dir):
+    store = os.path.join(scratch_dir, "ledger")
+    stored = incremental.points_ledger_upsert(spark, small_dir, store)
+    assert spark.read.parquet(os.path.join(store, "version=1")).count() == stored.count() == read_points(spark, small_dir).count()
+    audit = spark.read.parquet(os.path.join(store, "audit", "version=1"))
+    assert rows(audit) == rows(incremental.ledger_recheck(stored, read_receipts(spark, small_dir)))

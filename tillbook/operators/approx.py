@@ -29,11 +29,16 @@ SAMPLE_FRACTION = 0.01
 
 def approx_daily_members(receipts: DataFrame, rsd: float = MEMBERS_RSD) -> DataFrame:
     """Per sale date: estimated distinct members (case-insensitive) and the exact receipt count."""
-    dated = receipts.filter(F.col("tanggal").isNotNull())
     named = F.when(~is_blank_name("member_name"), member_key("member_name"))
-    return dated.groupBy("tanggal").agg(
-        F.approx_count_distinct(named, rsd).cast("double").alias("members_estimate"),
-        F.countDistinct("transaction_id").alias("receipts"),
+    # Copies of a receipt go first: an exact distinct count beside the sketch would build a sketch per receipt.
+    visits = (
+        receipts.filter(F.col("tanggal").isNotNull())
+        .select("tanggal", "transaction_id", named.alias("_member"))
+        .distinct()
+    )
+    return visits.groupBy("tanggal").agg(
+        F.approx_count_distinct("_member", rsd).cast("double").alias("members_estimate"),
+        F.count(F.lit(1)).alias("receipts"),
     )
 
 

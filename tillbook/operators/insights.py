@@ -49,22 +49,29 @@ def demand_forecast(fact: DataFrame, horizon: int = FORECAST_HORIZON, weeks: int
     """Units per product for each of the ``horizon`` days after the last sale date.
 
     The forecast is the product's mean daily units over the last ``weeks``
-    weeks (days without sales count as 0) times a weekday factor: the
-    weekday's mean daily units over all products and the whole history,
-    relative to the overall daily mean.  Pooling the factor over products
+    weeks, or since its first sale if that is later (days without sales count
+    as 0), times a weekday factor: the weekday's mean daily units over all
+    products and the whole history, relative to the overall daily mean, so a
+    weekday on which the shop is closed gets 0.  Sales dated after today are
+    typing errors and left out.  Pooling the factor over products
     keeps it steady; the band is two standard deviations of the product's
     recent daily units.  Columns: product_name, tanggal, units_forecast,
     units_low, units_high.
     """
-    daily = daily_units(fact)
+    daily = daily_units(fact).filter(F.col("tanggal") <= F.current_date())
     origin = daily.agg(F.max("tanggal")).scalar()
     days = 7 * weeks
-    recent = daily.filter(F.col("tanggal") > F.date_sub(origin, days))
-    level = recent.groupBy("product_name").agg(
-        (F.sum("units") / F.lit(days)).alias("_mean"),
-        (F.sum(F.col("units") * F.col("units")) / F.lit(days)).alias("_sq"),
+    recent = F.when(F.col("tanggal") > F.date_sub(origin, days), F.col("units"))
+    on_sale = F.least(F.lit(days), F.date_diff(origin, F.min("tanggal")) + 1)
+    level = daily.groupBy("product_name").agg(
+        (F.sum(recent) / on_sale).alias("_mean"),
+        (F.sum(recent * recent) / on_sale).alias("_sq"),
     )
-    per_day = daily.groupBy("tanggal").agg(F.sum("units").alias("_units"))
+    calendar = daily.agg(F.min("tanggal").alias("_first"), F.max("tanggal").alias("_last")).select(
+        F.explode(F.sequence("_first", "_last")).alias("tanggal")
+    )
+    sold = daily.groupBy("tanggal").agg(F.sum("units").alias("_units"))
+    per_day = calendar.join(sold, "tanggal", "left").fillna(0.0, ["_units"])
     overall = per_day.agg(F.avg("_units")).scalar()
     # Seven rows, one per weekday.
     factors = per_day.groupBy(F.dayofweek("tanggal").alias("_dow")).agg(

@@ -43,12 +43,14 @@ LOG_SCHEMA = T.StructType(
 )
 
 
-def batch_id_for(path: str) -> str:
-    """Stable id of a batch file: the same file always maps to the same batch.
+def batch_id_for(batch: DataFrame) -> str:
+    """Id of a batch's content: the same rows in any order and file are the same batch.
 
     The leading letter keeps partition discovery from reading the id as a number.
     """
-    return "b" + hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:16]
+    codes = [F.sum(F.xxhash64(F.lit(seed), *batch.columns).cast("decimal(38,0)")) for seed in (1, 2)]
+    content = ":".join(str(value) for value in batch.agg(F.count(F.lit(1)), *codes).first())
+    return "b" + hashlib.sha1(content.encode()).hexdigest()[:16]
 
 
 class BatchStore:
@@ -61,12 +63,10 @@ class BatchStore:
     def log(self) -> DataFrame:
         """One row per committed batch (empty before the first commit)."""
         path = os.path.join(self.root, LOG)
-        if not os.path.isdir(path) and "://" not in path:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
-        except Exception:
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        if not place.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(place):
             return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
 
     def committed(self, batch_id: str) -> bool:
         return self.log().filter(F.col("batch_id") == batch_id).limit(1).count() > 0
@@ -110,10 +110,11 @@ def ingest_receipts(spark: SparkSession, batch_paths: list[str], store_dir: str)
     """Merge receipt batch files into the receipt store; returns the store's rows."""
     store = BatchStore(spark, store_dir)
     for path in batch_paths:
-        bid = batch_id_for(path)
+        batch = read_receipt_batch(spark, path)
+        bid = batch_id_for(batch)
         if store.committed(bid):
             continue
-        store.write("receipts", bid, _new_receipts(store, read_receipt_batch(spark, path)))
+        store.write("receipts", bid, _new_receipts(store, batch))
         store.commit(bid)
     return store.table("receipts", RECEIPTS_SCHEMA)
 
@@ -144,10 +145,11 @@ def refresh_fact(spark: SparkSession, batch_paths: list[str], prices: DataFrame,
     """
     store = BatchStore(spark, store_dir)
     for path in batch_paths:
-        bid = batch_id_for(path)
+        batch = read_receipt_batch(spark, path)
+        bid = batch_id_for(batch)
         if store.committed(bid):
             continue
-        new = _new_receipts(store, read_receipt_batch(spark, path))
+        new = _new_receipts(store, batch)
         store.write("receipts", bid, new)
         fresh = spark.read.parquet(os.path.join(store_dir, "receipts", f"batch={bid}"))
         offset = store.log().agg(F.coalesce(F.sum("lines"), F.lit(0))).first()[0]
@@ -178,12 +180,15 @@ def ledger_recheck(stored_ledger: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def points_ledger_upsert(spark: SparkSession, base_dir: str, store_dir: str | None = None, version: str = "1") -> DataFrame:
-    """Repair the source ledger of ``base_dir`` to the 1% rule and store it as a new ledger version."""
+    """Repair the source ledger of ``base_dir`` to the 1% rule; store it as a new version, with its audit beside it."""
     from tillbook.plans.jobs import default_output_dir
     from tillbook.sources.tables import read_points, read_receipts
 
     target = store_dir or default_output_dir(spark, "member_points", base_dir)
-    return upsert_points_ledger(read_points(spark, base_dir), read_receipts(spark, base_dir), target, version)
+    receipts = read_receipts(spark, base_dir)
+    stored = upsert_points_ledger(read_points(spark, base_dir), receipts, target, version)
+    materialize_table(ledger_recheck(stored, receipts), os.path.join(target, "audit", f"version={version}"))
+    return stored
 
 
 def _reference_sql():

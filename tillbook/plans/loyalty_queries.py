@@ -8,6 +8,7 @@ from tillbook.operators import loyalty as L
 from tillbook.operators import reports as R
 from tillbook.plans import stages
 from tillbook.plans.stages_sql import points_sql, with_stages
+from tillbook.sources.store import materialize_table
 
 
 def earned_points(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,8 +67,11 @@ GROUP BY lower(m.member_name)"""
 
 
 def repaired_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ledger repaired to the 1% rule on recorded spend, every row kept."""
-    return L.repaired_points(stages.points(spark, base_dir), stages.unique_receipts(spark, base_dir))
+    """The ledger repaired to the 1% rule on recorded spend, every row kept, stored as a new version."""
+    from tillbook.plans.jobs import default_output_dir
+
+    repaired = L.repaired_points(stages.points(spark, base_dir), stages.unique_receipts(spark, base_dir))
+    return materialize_table(repaired, f"{default_output_dir(spark, 'repaired_points', base_dir)}/version=1")
 
 
 REPAIRED_SQL = f"""SELECT m.member_name,
