@@ -1,4 +1,4 @@
-"""Declared schemas of the four point-of-sale source tables.
+"""Declared schemas of the point-of-sale source tables.
 
 Money is whole rupiah held in BIGINT; names and free text are strings;
 ``tanggal`` (sale date) is a DATE.  Every column is nullable because the
@@ -41,6 +41,13 @@ POINTS_SCHEMA = T.StructType(
     ]
 )
 
+ARRIVALS_SCHEMA = T.StructType(
+    [
+        T.StructField("transaction_id", T.LongType()),
+        T.StructField("arrived_at", T.TimestampNTZType()),
+    ]
+)
+
 # The stored line-item table.
 DETAILS_SCHEMA = T.StructType(
     [
@@ -58,4 +65,5 @@ SOURCE_SCHEMAS = {
     "price_list": PRICES_SCHEMA,
     "receipts": RECEIPTS_SCHEMA,
     "member_points": POINTS_SCHEMA,
+    "receipt_arrivals": ARRIVALS_SCHEMA,
 }
