@@ -4,56 +4,3 @@ Every function here returns a ``pyspark.sql.Column`` built from Spark's own
 functions, so the expressions run inside whole-stage code generation and
 never leave the JVM.
 """
-
-from tillbook.functions.text import (
-    is_blank_name,
-    is_named,
-    member_key,
-    normalize_name,
-    strip_quotes,
-)
-from tillbook.functions.flags import (
-    FLAG_NO_SHORT,
-    FLAG_YES_SHORT,
-    FLAG_SYNONYMS,
-    flag_lacks_yes_no,
-    standardized_flag,
-    standardized_flag_short,
-)
-from tillbook.functions.items import (
-    CONTAINS_RULES,
-    LENIENT_SUFFIX,
-    PREFIX_RULES,
-    QUANTITY_SUFFIX,
-    STRICT_SUFFIX,
-    canonical_contains,
-    canonical_prefix,
-    parsed_name,
-    parsed_quantity,
-)
-from tillbook.functions.money import POINTS_RATE, points_for
-
-__all__ = [
-    "is_blank_name",
-    "is_named",
-    "member_key",
-    "normalize_name",
-    "strip_quotes",
-    "FLAG_NO_SHORT",
-    "FLAG_YES_SHORT",
-    "FLAG_SYNONYMS",
-    "flag_lacks_yes_no",
-    "standardized_flag",
-    "standardized_flag_short",
-    "CONTAINS_RULES",
-    "LENIENT_SUFFIX",
-    "PREFIX_RULES",
-    "QUANTITY_SUFFIX",
-    "STRICT_SUFFIX",
-    "canonical_contains",
-    "canonical_prefix",
-    "parsed_name",
-    "parsed_quantity",
-    "POINTS_RATE",
-    "points_for",
-]

@@ -19,11 +19,6 @@ def normalize_name(c: str | Column) -> Column:
     return F.lower(F.trim(_col(c)))
 
 
-def strip_quotes(c: str | Column, quote: str = '"') -> Column:
-    """Remove every quote character, then trim spaces."""
-    return F.trim(F.translate(_col(c), quote, ""))
-
-
 def member_key(c: str | Column = "member_name") -> Column:
     """Key under which member names match: equal ignoring case only.
 

@@ -44,26 +44,11 @@ def standardize_flag(customers: DataFrame, flag_col: str = "member_flag", synony
     return customers.withColumn(flag_col, standardized_flag(flag_col, synonyms))
 
 
-def normalize_names(df: DataFrame, col: str) -> DataFrame:
-    """Trim and lower-case a join key column in place."""
-    return df.withColumn(col, normalize_name(col))
-
-
-def strip_quotes_col(df: DataFrame, col: str, quote: str = '"') -> DataFrame:
-    """Remove every quote character from ``col``, then trim spaces."""
-    return df.withColumn(col, F.trim(F.translate(F.col(col), quote, "")))
-
-
 def membership_status(name_col: str = "member_name"):
     """'Non-Member' when the name is NULL, empty or spaces only, else 'Member'."""
     return F.when(is_blank_name(name_col), F.lit(NON_MEMBER)).otherwise(F.lit(MEMBER))
 
 
-def classify_membership(df: DataFrame, name_col: str = "member_name", out: str = "status_member") -> DataFrame:
-    """Add the member / walk-in status of each row."""
-    return df.withColumn(out, membership_status(name_col))
-
-
 def price_list_ids(prices: DataFrame, name_col: str = "product_name", price_col: str = "price") -> DataFrame:
     """Normalize menu names and number the rows 1, 2, ... by (name, price, NULL price last).
 

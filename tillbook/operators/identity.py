@@ -41,12 +41,12 @@ def identity_edges(customers: DataFrame) -> DataFrame:
     return names.unionByName(phones).filter(F.col("key").isNotNull()).distinct()
 
 
-def customer_identity_groups(customers: DataFrame, max_rounds: int = 100) -> DataFrame:
+def customer_identity_groups(customers: DataFrame) -> DataFrame:
     """``customer_id, group_id, group_size``: group_id is the smallest id of the customer's component."""
     checkpoint_root(customers.sparkSession)
     edges = identity_edges(customers).checkpoint()
     labels = customers.select("customer_id", F.col("customer_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_label = edges.join(labels, "customer_id").groupBy("key").agg(F.min("label").alias("key_label"))
         reach = edges.join(key_label, "key").groupBy("customer_id").agg(F.min("key_label").alias("reach"))
         stepped = labels.join(reach, "customer_id", "left").select(
@@ -66,8 +66,6 @@ def customer_identity_groups(customers: DataFrame, max_rounds: int = 100) -> Dat
         labels = updated
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         "customer_id", F.col("label").alias("group_id"), F.col("group_size").cast("bigint")

@@ -58,7 +58,9 @@ def demand_forecast(fact: DataFrame, horizon: int = FORECAST_HORIZON, weeks: int
     recent daily units.  Columns: product_name, tanggal, units_forecast,
     units_low, units_high.
     """
-    daily = daily_units(fact).filter(F.col("tanggal") <= F.current_date())
+    checkpoint_root(fact.sparkSession)
+    # One narrow row per product and day, stored because every part of the forecast reads it.
+    daily = daily_units(fact).filter(F.col("tanggal") <= F.current_date()).checkpoint()
     origin = daily.agg(F.max("tanggal")).scalar()
     days = 7 * weeks
     recent = F.when(F.col("tanggal") > F.date_sub(origin, days), F.col("units"))
@@ -105,14 +107,15 @@ def trigrams(name: str | Column) -> Column:
 
 
 def spelling_table(tokens: DataFrame) -> DataFrame:
-    """Distinct parsed names with the menu product they map to (NULL when unmapped) and their lines.
+    """Distinct parsed names with the menu product they map to (NULL when unmapped) and their lines, stored.
 
     ``tokens`` holds ``parsed_name``, ``product`` (the mapped menu name or
     NULL) and ``quantity`` per line.
     """
-    return tokens.filter(F.col("parsed_name").isNotNull() & (F.col("parsed_name") != "")).groupBy(
-        "parsed_name", "product"
-    ).agg(F.count(F.lit(1)).alias("lines"))
+    # The matcher reads the spellings several times; stored, the receipt text is parsed once.
+    checkpoint_root(tokens.sparkSession)
+    named = tokens.filter(F.col("parsed_name") != "")
+    return named.groupBy("parsed_name", "product").agg(F.count(F.lit(1)).alias("lines")).checkpoint()
 
 
 def product_profiles(spellings: DataFrame) -> DataFrame:

@@ -1,33 +1 @@
 """Declared schemas, readers for the source tables and writers for stored stages."""
-
-from tillbook.sources.schemas import (
-    CUSTOMERS_SCHEMA,
-    POINTS_SCHEMA,
-    PRICES_SCHEMA,
-    RECEIPTS_SCHEMA,
-    SOURCE_SCHEMAS,
-)
-from tillbook.sources.tables import SourceTables, read_source, scan_table
-from tillbook.sources.store import (
-    checkpoint_root,
-    load_typed_table,
-    materialize_table,
-    publish_view,
-    read_stored,
-)
-
-__all__ = [
-    "CUSTOMERS_SCHEMA",
-    "POINTS_SCHEMA",
-    "PRICES_SCHEMA",
-    "RECEIPTS_SCHEMA",
-    "SOURCE_SCHEMAS",
-    "SourceTables",
-    "read_source",
-    "scan_table",
-    "checkpoint_root",
-    "load_typed_table",
-    "materialize_table",
-    "publish_view",
-    "read_stored",
-]

@@ -57,10 +57,6 @@ def materialize_table(df: DataFrame, target: str, partition_by: list[str] | None
     return df.sparkSession.read.parquet(target)
 
 
-def read_stored(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target)
-
-
 def load_typed_table(df: DataFrame, schema: T.StructType, target: str | None = None) -> DataFrame:
     """Fit ``df`` to a declared schema: listed columns are cast, missing ones are typed NULLs.
 
@@ -82,8 +78,3 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` under ``name`` for SQL users without storing it."""
     df.createOrReplaceTempView(name)
     return df
-
-
-def version_path(root: str, table: str, version: str) -> str:
-    """Folder of one version of a stored table."""
-    return os.path.join(root, table, f"version={version}")
