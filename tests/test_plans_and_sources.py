@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows
+from tillbook.operators.items import distinct_receipts
 from tillbook.operators.sales import ordered_listing
+from tillbook.operators.sizing import spread
 from tillbook.plans import item_queries as iq
 from tillbook.plans import loyalty_queries as lq
 from tillbook.plans import reconcile_queries as rq
@@ -58,6 +60,19 @@ def test_dense_ids_have_no_global_window(spark, small_dir):
     assert any("transaction_id" in w for w in windows)
 
 
+def test_copies_of_one_receipt_meet_only_after_each_task_has_combined_its_own(spark):
+    number = F.when(F.col("id") >= 0, 7).otherwise(F.col("id"))
+    copies = spark.range(8000).select(number.alias("transaction_id"), F.lit("Latte").alias("items_text"))
+    dealt = spread(copies.coalesce(1), min_partitions=4)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 2 * min(sizes)
+    unique = distinct_receipts(dealt)
+    lines = spark._jvm.PythonSQLUtils.explainString(unique._jdf.queryExecution(), "simple").splitlines()
+    keyed = [i for i, line in enumerate(lines) if "hashpartitioning(transaction_id" in line]
+    assert keyed and all("partial_first" in lines[i + 1] for i in keyed)
+    assert rows(unique) == [(7, "Latte")]
+
+
 def test_line_counts_read_the_receipt_text_once(spark, small_dir):
     # The per-receipt line counts feed both the bucket totals and the per-bucket
     # running sums; both must share one shuffle instead of scanning the text twice.

@@ -22,16 +22,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-def spread_by_key(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
-    """Hash-partition ``df`` by ``key`` when its scan yields fewer partitions than the cluster's cores.
-
-    A small table stored as one Parquet row group is read by a single task,
-    and every step before its first shuffle would run in that task.  Spreading
-    it by the key that the next aggregate groups on adds one exchange that the
-    aggregate then reuses.  Inputs that already arrive in enough partitions
-    (any table of real size) are returned unchanged.
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Deal out the rows of ``df`` evenly when its scan yields fewer partitions than the cluster's cores.
+
+    A small table stored as one Parquet row group is read by a single task, and
+    every step before its first shuffle would run in that task.  Rows are dealt out
+    regardless of their values, so a key that holds most rows is split as well and
+    the aggregate that follows combines its rows in every task before they meet.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, key)
+    return df.repartition(target)

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import items as I
 from tillbook.operators.cleaning import price_list_ids
-from tillbook.operators.sizing import spread_by_key
+from tillbook.operators.sizing import spread
 from tillbook.sources.tables import read_customers, read_points, read_prices, read_receipts
 
 
 def receipts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Receipts, spread over the cluster by receipt number when the files are too few to split."""
-    return spread_by_key(read_receipts(spark, base_dir), "transaction_id")
+    """Receipts, dealt out evenly over the cluster when the files are too few to split."""
+    return spread(read_receipts(spark, base_dir))
 
 
 def unique_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
