@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tillbook.llm import vector_duplicates
 from tillbook.llm.page_text import main_text
 from tillbook.llm.preferences import preference_pairs
 from tillbook.llm.quality import quality_scores
@@ -44,11 +46,23 @@ def test_vectors_match_all_pairs(spark):
     got = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")).collect()}
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     links = unit @ unit.T >= 0.9
-    want, have = links.sum(axis=1) - 1, np.array([got[i].n_links for i in range(len(x))])
-    assert (have <= want).all() and have.sum() >= 0.98 * want.sum()
+    assert [got[i].n_links for i in range(len(x))] == (links.sum(axis=1) - 1).tolist()
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in odd)
 
 
+def test_every_link_of_a_loose_group_counts(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "SLAB_VALUES", 200_000)  # several slabs
+    draw = np.random.default_rng(6)
+    x = draw.standard_normal(64) + 0.295 * draw.standard_normal((12_000, 64))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = sum((unit @ part.T >= 0.9).sum(axis=1) for part in np.array_split(unit, 12)) - 1
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": list(x)}))
+    got = near_duplicate_vectors(rows).orderBy("vec_id").toPandas()
+    assert np.median(want) > 6_000
+    assert got.n_links.tolist() == want.tolist()
+    assert (got.component_id[want > 0] == 0).all()
+
+
 def test_main_text():
     page = """<html><head><title>T</title><script>var a="<p>no</p>"</script></head><body><nav><a href=x>Home</a></nav>
     <div class="ad">Buy this now, it is very good</div><article><h1>A &amp; B</h1><p><b>First  line<br>goes on<p>Second.

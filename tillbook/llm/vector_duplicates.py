@@ -1,14 +1,13 @@
-"""Near-duplicate vectors by sorted projection passes.
+"""Near-duplicate vectors by comparing all pairs.
 
-In each pass vectors are put in order of a string of random hashes, one bit for the side
-of a random plane on which a vector lies, so close vectors often stand next to each
-other; each is compared with a bounded number of neighbours, and the pairs of all passes
-are united.
+The vectors are cut into slabs that fit into memory.  Each slab is sent to all tasks, and
+these compare their own vectors with it by matrix products, so every link is seen.  Links
+are not listed: a task counts them, and passes on only as many as are needed to know which
+vectors are connected.  So a group in which all vectors are linked makes no more rows than
+any other vectors.
 
-A bounded window cannot list the links of a large group.  So vectors are first gathered
-in cells: all members lie within half the link angle of the cell's centre, hence they are
-all linked with each other, and counting them is enough.  The passes then compare the
-centres, and only the members of neighbouring cells are compared one by one.
+The time grows with the square of the number of vectors, the memory of a task and the rows
+passed on by one slab do not.
 """
 
 from __future__ import annotations
@@ -23,185 +22,107 @@ from pyspark.sql import functions as F
 from tillbook.llm.components import connected_components
 from tillbook.sources.store import checkpoint_root
 
-#: Sorted passes over the centres, and neighbours that each is compared with in one pass.
-PASSES = 14
-WINDOW = 256
-#: Centres that a vector is compared with while cells are formed.
-OPEN_CELLS = 256
+#: Numbers in a slab, of eight bytes each.
+SLAB_VALUES = 4_000_000
+#: Cosines that a task holds at a time.
+COSINES = 4_000_000
 
 
-def _matrix(column: pa.Array, size: int = 0) -> np.ndarray:
-    """A list column as rows of equal length; shorter vectors end in zeros."""
+def _matrix(column: pa.Array, size: int) -> np.ndarray:
+    """A list column as rows of ``size`` numbers; shorter vectors end in zeros."""
     lengths = np.diff(column.offsets.to_numpy())
-    out = np.zeros((len(column), max(size, lengths.max(initial=0))))
-    out[np.arange(out.shape[1]) < lengths[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
+    out = np.zeros((len(column), size))
+    out[np.arange(size) < lengths[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
     return out
 
 
-def _widened(x: np.ndarray, size: int) -> np.ndarray:
-    return np.pad(x, ((0, 0), (0, size - x.shape[1]))) if x.shape[1] < size else x
+def united(groups: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``groups``, the lowest position in the group of each position, after those of each ``i`` and ``j`` became one."""
+    while True:
+        a, b = groups[i], groups[j]
+        apart = a != b
+        if not apart.any():
+            return groups
+        i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+        lowest = np.arange(len(groups))
+        np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+        groups = lowest[groups]
 
 
-def _placer(turn: int):
-    """Adds the hash string of one pass: 63 bits, first hash first."""
+def _compared(slab, cosine: float):
+    """Per vector its number of links into the slab and one of them; then links that connect what these leave apart."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, y = slab.value
+        groups = np.arange(len(names))
+        step = max(1, COSINES // len(names))
         for batch in batches:
-            x = _matrix(batch.column("unit"))
-            planes = np.random.default_rng(turn).standard_normal((x.shape[1], 63))
-            code = (x @ planes > 0) @ (1 << np.arange(62, -1, -1, dtype=np.int64))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(code, pa.int64())], [*batch.schema.names, "code"])
+            ids, x = batch.column("id").to_numpy(), _matrix(batch.column("unit"), y.shape[1])
+            counts, first = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
+            own = np.minimum(np.searchsorted(names, ids), len(names) - 1)
+            for start in range(0, len(ids), step):
+                part = slice(start, start + step)
+                linked = x[part] @ y.T >= cosine
+                itself = np.flatnonzero(names[own[part]] == ids[part])
+                linked[itself, own[part][itself]] = False
+                counts[part], first[part] = linked.sum(axis=1), linked.argmax(axis=1)
+                i, j = np.nonzero(linked & (groups != groups[first[part]][:, None]))
+                groups = united(groups, first[part][i], j)
+            to = pa.array(names[first], mask=counts == 0)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), to, pa.array(counts)], ["id", "to", "links"])
+        joined = np.flatnonzero(groups != np.arange(len(names)))
+        columns = [names[joined], names[groups[joined]], np.zeros(len(joined), np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "to", "links"])
 
     return run
 
 
-def _sorted_pass(rows: DataFrame, turn: int) -> DataFrame:
-    """``rows`` in order of their hash strings, over all partitions."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in [*rows.dtypes, ("code", "long")])
-    coded = rows.mapInArrow(_placer(turn), schema)
-    # The id spreads vectors with equal strings over partitions.
-    return coded.repartitionByRange("code", F.xxhash64("id")).sortWithinPartitions("code", F.xxhash64("id"))
-
-
-def _gatherer(half: float):
-    """Assigns each vector of a sorted partition to an open cell, or makes it the centre of a new one."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, centres = np.zeros(0, np.int64), np.zeros((0, 1))
-        for batch in batches:
-            ids = batch.column("id").to_numpy()
-            x = _matrix(batch.column("unit"), centres.shape[1])
-            centres = _widened(centres, x.shape[1])
-            cells = ids.copy()
-            left = np.arange(len(ids))
-            if len(names):
-                near = x @ centres.T
-                best = near.argmax(axis=1)
-                joined = near[left, best] >= half
-                cells[joined] = names[best[joined]]
-                left = left[~joined]
-            first = len(names)
-            while len(left):
-                head, left = left[0], left[1:]
-                names, centres = np.append(names, ids[head]), np.vstack([centres, x[head : head + 1]])
-                # Neighbours in the order are the ones worth asking; a cell missed here is found by the passes.
-                asked = left[:OPEN_CELLS] if len(names) - first > OPEN_CELLS else left
-                joined = asked[x[asked] @ x[head] >= half]
-                cells[joined] = ids[head]
-                left = left[~np.isin(left, joined)] if len(joined) else left
-            # Cells in use stay open, then the newest ones.
-            used = np.isin(names, cells[-OPEN_CELLS:])
-            keep = np.sort(np.concatenate([np.flatnonzero(used), np.flatnonzero(~used)[-OPEN_CELLS:]]))
-            names, centres = names[keep], centres[keep]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(cells), batch.column("unit")], ["id", "cell", "unit"])
-
-    return run
-
-
-def _neighbours(angle: float, half: float):
-    """Pairs of centres in a sorted partition that stand close enough for a link between their cells."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, x, wide = np.zeros(0, np.int64), np.zeros((0, 1)), np.zeros(0, bool)
-        for batch in batches:
-            new = _matrix(batch.column("unit"), x.shape[1])
-            x = np.vstack([_widened(x, new.shape[1]), new])
-            old, ids = len(ids), np.append(ids, batch.column("id").to_numpy())
-            wide = np.append(wide, batch.column("size").to_numpy() > 1)
-            for start in range(old, len(ids), WINDOW):
-                end, low = min(start + WINDOW, len(ids)), max(0, start - WINDOW)
-                reach = angle + half * (wide[start:end, None].astype(float) + wide[low:end])
-                i, j = np.nonzero(x[start:end] @ x[low:end].T >= np.cos(reach) - 1e-9)
-                i, j = i + start, j + low
-                pairs = np.stack([ids[i], ids[j]])[:, j < i]
-                yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=0)), pa.array(pairs.max(axis=0))], ["a", "b"])
-            ids, x, wide = ids[-WINDOW:], x[-WINDOW:], wide[-WINDOW:]
-
-    return run
-
-
-def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        x = _matrix(batch.column("ux"))
-        y = _matrix(batch.column("uy"), x.shape[1])
-        cosine = (_widened(x, y.shape[1]) * y).sum(axis=1)
-        yield pa.RecordBatch.from_arrays([batch.column("x"), batch.column("y"), pa.array(cosine)], ["x", "y", "cosine"])
-
-
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors`` (vec_id, embedding).
 
     Vectors are linked at a cosine of at least ``cosine``.  ``n_links`` counts the other
     vectors that one is linked with, ``component_id`` is the smallest vec_id reachable over
-    links, ``kept`` marks that vector.  Every link counted is exact; a link between two
-    cells may be missed if no pass puts their centres near each other.  NULL and zero vectors
+    links, ``kept`` marks that vector.  All pairs are compared.  NULL and zero vectors
     and those with NULL or non-finite parts link with nothing; a shorter vector is compared
     as if it ended in zeros.  Rows that repeat a vec_id count as one vector, the smallest of
     them.  An empty table gives an empty result.
     """
-    checkpoint_root(vectors.sparkSession)
-    angle = float(np.arccos(cosine))
-    half = angle / 2
+    spark = vectors.sparkSession
+    checkpoint_root(spark)
     values = F.transform("v", lambda p: p.cast("double"))
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, p: total + p * p))
     broken = F.exists("v", lambda p: p.isNull() | F.isnan(p) | (F.abs(p) == float("inf")))
     usable = (
         vectors.groupBy(F.col("vec_id").alias("id"))
         .agg(F.min("embedding").alias("v"))
-        .filter(F.col("v").isNotNull() & ~broken)
+        .filter(F.col("id").isNotNull() & F.col("v").isNotNull() & ~broken)
         .select("id", values.alias("v"))
         # Dividing by the largest part first keeps very large and very small vectors exact.
         .withColumn("largest", F.array_max(F.transform("v", F.abs)))
         .filter("largest > 0")
         .select("id", F.transform("v", lambda p: p / F.col("largest")).alias("v"))
-        .select("id", F.transform("v", lambda p: p / length).alias("unit"))
-    )
-    schema = "id long, cell long, unit array<double>"
-    members = _sorted_pass(usable, 0).mapInArrow(_gatherer(float(np.cos(half)) + 1e-9), schema).checkpoint()
-    sizes = members.groupBy("cell").agg(F.count(F.lit(1)).alias("size"))
-    centres = members.filter("id = cell").join(sizes, "cell").select("id", "unit", "size").checkpoint()
-    found = [_sorted_pass(centres, turn).mapInArrow(_neighbours(angle, half), "a long, b long") for turn in range(1, PASSES + 1)]
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.union(more)
-    pairs = pairs.distinct().checkpoint()
-
-    # A large group may have got a cell in each partition: members move to the smallest centre around that reaches them.
-    lead = pairs.groupBy(F.col("b").alias("cell")).agg(F.min("a").alias("lead"))
-    moving = members.join(lead, "cell").join(centres.select(F.col("id").alias("lead"), F.col("unit").alias("uy")), "lead")
-    moved = (
-        moving.select(F.col("id").alias("x"), F.col("lead").alias("y"), F.col("unit").alias("ux"), "uy")
-        .mapInArrow(_cosines, "x long, y long, cosine double")
-        .filter(F.col("cosine") >= float(np.cos(half)) + 1e-9)
-        .select(F.col("x").alias("id"), F.col("y").alias("to"))
-    )
-    # Centres that lead others stay where they are, and so do their members.
-    heads = lead.select(F.col("lead").alias("cell")).distinct()
-    staying = members.join(heads, "cell", "left_semi").select("id")
-    moved = moved.join(staying, "id", "left_anti")
-    cells = members.join(moved, "id", "left").select("id", F.coalesce("to", "cell").alias("cell"), "unit").checkpoint()
-
-    x = cells.select(F.col("cell").alias("a"), F.col("id").alias("x"), F.col("unit").alias("ux"))
-    y = cells.select(F.col("cell").alias("b"), F.col("id").alias("y"), F.col("unit").alias("uy"))
-    across = (
-        pairs.join(x, "a").join(y, "b").select("x", "y", "ux", "uy")
-        .mapInArrow(_cosines, "x long, y long, cosine double")
-        .filter(F.col("cosine") >= cosine)
-        .select("x", "y")
+        .select(F.col("id").cast("long").alias("id"), F.transform("v", lambda p: p / length).alias("unit"))
+        # A fixed number of partitions: few bytes are much work here.
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id")
         .checkpoint()
     )
-    inside = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("low"))
-    linked = connected_components(
-        across.union(cells.join(inside, "cell").filter("id != low").select("low", "id"))
-    ).withColumnRenamed("node", "id")
-    outside = across.select("x").union(across.select("y")).groupBy(F.col("x").alias("id")).agg(F.count(F.lit(1)).alias("more"))
-    counted = (
-        cells.select("id", "cell").join(inside, "cell").join(outside, "id", "left").join(linked, "id", "left")
-        .select(F.col("id").alias("vec_id"), (F.col("size") - 1 + F.coalesce("more", F.lit(0))).alias("n_links"), "component")
-    )
+    count, size = usable.agg(F.count(F.lit(1)), F.max(F.size("unit"))).first()
+    slabs = -(-count * (size or 0) // SLAB_VALUES)
+    seen = spark.createDataFrame([], "id long, to long, links long")
+    for k in range(slabs):
+        rows = usable.filter(F.pmod(F.xxhash64("id"), F.lit(slabs)) == k).toArrow().combine_chunks().sort_by("id")
+        if len(rows):
+            unit = _matrix(rows["unit"].combine_chunks(), size)
+            slab = spark.sparkContext.broadcast((rows["id"].to_numpy(), unit))
+            seen = seen.union(usable.mapInArrow(_compared(slab, cosine), "id long, to long, links long").checkpoint())
+            slab.unpersist()
+    linked = connected_components(seen.select("id", "to")).withColumnRenamed("node", "id")
+    counted = seen.groupBy("id").agg(F.sum("links").alias("n_links")).join(linked, "id", "left")
     return (
         vectors.select("vec_id")
-        .join(counted, "vec_id", "left")
+        .join(counted.withColumnRenamed("id", "vec_id"), "vec_id", "left")
         .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
         .withColumn("kept", F.col("vec_id") == F.col("component_id"))
     )
