@@ -63,6 +63,18 @@ def test_every_link_of_a_loose_group_counts(spark, monkeypatch):
     assert (got.component_id[want > 0] == 0).all()
 
 
+def test_a_vector_between_groups_keeps_all_links(spark):
+    """A vector with one neighbour 12 degrees away on either side, and a third at 25 degrees across that only it reaches."""
+    draw, rows = np.random.default_rng(8), []
+    for _ in range(200):
+        middle, side, across = np.linalg.qr(draw.standard_normal((64, 3)))[0].T
+        for axis, degrees in ((side, -12), (across, 25), (side, 12), (side, 0)):
+            turn = np.radians(degrees)
+            rows.append((len(rows), (np.cos(turn) * middle + np.sin(turn) * axis).tolist()))
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(r.vec_id % 4, r.n_links, r.vec_id - r.component_id) for r in got} == {(0, 2, 0), (1, 1, 1), (2, 2, 2), (3, 3, 3)}
+
+
 def test_main_text():
     page = """<html><head><title>T</title><script>var a="<p>no</p>"</script></head><body><nav><a href=x>Home</a></nav>
     <div class="ad">Buy this now, it is very good</div><article><h1>A &amp; B</h1><p><b>First  line<br>goes on<p>Second.
