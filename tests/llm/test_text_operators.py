@@ -59,6 +59,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r.kept == (i == group[i]) for i, r in got.items())
 
 
+def test_near_duplicates_do_not_need_a_centre(spark, monkeypatch):
+    """Pairs of short texts, each as different as linked texts can be, that only the last step compares."""
+    monkeypatch.setattr("tillbook.llm.near_duplicates.STAR_TURNS", 0)
+    rows = [(i, " ".join([*(f"p{i // 2}w{k}" for k in range(8)), f"own{i}"]), "s", None) for i in range(800)]
+    got = near_duplicates(spark.createDataFrame(rows, DOCS), 1).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(800)}
+
+
 def test_automaton_finds_every_window():
     draw = random.Random(5)
     for _ in range(50):

@@ -8,8 +8,8 @@ whole signatures too.  Documents that agree in all bins of a band share a bucket
 Equal sets are merged first, so a text that occurs a million times is one node.
 Each bucket then yields a star: one document against those not yet grouped with it.
 Links are confirmed on the full sets.  After a few turns with other centres, buckets
-hold few documents that are still apart; of those, the pairs that share enough bands
-to be near duplicates are compared one by one, so no link depends on the centres drawn.
+hold few documents that are still apart; of those, all pairs that share a bucket are
+compared one by one on the full sets, so no link depends on the centres drawn.
 """
 
 from __future__ import annotations
@@ -32,9 +32,6 @@ BAND_ROWS = 6
 STAR_TURNS = 3
 #: Shingles, of eight bytes each, that may be broadcast.
 BROADCAST_SHINGLES = 2_000_000
-#: Lowest bits of the signature that a pair has in common to be compared after that, as a share.
-#: It is 0.9 on average at a similarity of 0.8, and half of the rest more at any other.
-COMMON_BITS = 0.845
 _ODD = np.random.default_rng(7).integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -98,14 +95,13 @@ def _sketches(size: int):
                     counts[i] = len(own)
                     keys[i] = mix(own).sum(), mix(own ^ _ODD[0]).sum()
                     minima[i] = bin_minima(own)
-                bits = np.packbits((mix(minima) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
                 banded = minima[:, : bands * BAND_ROWS].reshape(n, bands, BAND_ROWS)
                 joined = (banded * _ODD[:BAND_ROWS]).sum(axis=2, dtype=np.uint64)
                 joined = _signed(mix(joined + np.arange(bands, dtype=np.uint64) * _ODD[9]))
-                columns = [pa.array(counts), *(pa.array(_signed(k)) for k in keys.T), _lists(joined), _lists(bits)]
+                columns = [pa.array(counts), *(pa.array(_signed(k)) for k in keys.T), _lists(joined)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(part.first_row, n), *columns],
-                    ["doc_id", "n_shingles", "k1", "k2", "bands", "bits"],
+                    ["doc_id", "n_shingles", "k1", "k2", "bands"],
                 )
 
     return run
@@ -172,12 +168,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select("doc_id", "text")
-    schema = "doc_id long, n_shingles long, k1 long, k2 long, bands array<long>, bits array<long>"
+    schema = "doc_id long, n_shingles long, k1 long, k2 long, bands array<long>"
     sketches = texts.mapInArrow(_sketches(shingle_words), schema).checkpoint()
     distinct = (
         sketches.filter("n_shingles > 0")
         .groupBy("k1", "k2")
-        .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
+        .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     )
     buckets = distinct.select("id", "n", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1").select("band")
@@ -201,15 +197,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         )
         found = connected_components(_confirmed(pairs.distinct(), sets, percent).union(found))
 
-    left = _placed(members, found, F.xxhash64("id")).join(distinct.select("id", "bands", "bits"), "id")
+    left = _placed(members, found, F.xxhash64("id")).join(distinct.select("id", "bands"), "id")
     x, y = left.alias("x"), left.alias("y")
-    different = sum(F.bit_count(F.col("x.bits")[k].bitwiseXOR(F.col("y.bits")[k])) for k in range(BINS // 64))
     missed = x.join(
         y,
         (F.col("x.band") == F.col("y.band"))
         & (F.col("x.component") < F.col("y.component"))
         & _alike(F.col("x.n"), F.col("y.n"), percent)
-        & (different <= int(BINS * (1 - COMMON_BITS)))
         # A pair meets in many buckets and is taken from one.
         & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")),
     ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
@@ -218,7 +212,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     groups = distinct.select("k1", "k2", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
     groups = groups.select("k1", "k2", F.coalesce("component", "id").alias("component_id"))
     return (
-        sketches.drop("bands", "bits")
+        sketches.drop("bands")
         .join(groups, ["k1", "k2"], "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
