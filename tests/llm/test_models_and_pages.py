@@ -83,6 +83,11 @@ def test_main_text():
     assert main_text(None) == main_text("") == main_text("<nav>only</nav>") == ""
 
 
+def test_header_of_a_deeply_nested_article():
+    page = "<body>" + "<div>" * 9 + "<article><header><h1>Title</h1><p>Lead.</p></header><p>Story.</p></article>" + "</div>" * 9
+    assert main_text(page) == "Title\nLead.\nStory."
+
+
 def test_preferences_round_trip(spark):
     turn = lambda role, text: (role, text)
     start = [turn("user", "hi"), turn("assistant", "hello"), turn("user", "more")]

@@ -46,7 +46,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.ends = ["#page"], [-1], [0]
         self.chars, self.link_chars, self.tag_counts, self.link_tags = [0], [0], [0], [0]
-        self.open: list[tuple[str, int, bool]] = [("#page", 0, False)]
+        self.open: list[tuple[str, int, bool, bool]] = [("#page", 0, False, False)]
         self.pieces: list[tuple[int, int, str]] = []
         self.block = 0
         self.feed(html)
@@ -55,7 +55,7 @@ class PageTree(HTMLParser):
             self._pop()
 
     def _pop(self) -> None:
-        _, node, _ = self.open.pop()
+        _, node, *_ = self.open.pop()
         self.ends[node] = len(self.tags)
 
     def _close(self, tags: frozenset | set, until: frozenset | set) -> None:
@@ -79,8 +79,7 @@ class PageTree(HTMLParser):
             if tag == "br":
                 self.handle_data(" ")
             return
-        _, parent, hidden = self.open[-1]
-        in_article = any(t in ("article", "main") for t, _, _ in self.open[:8])
+        _, parent, hidden, in_article = self.open[-1]
         if not hidden:
             marks = re.split(r"[^a-z]+", " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower())
             named = tag not in _ROOTS and not MARKS.isdisjoint(marks)
@@ -92,7 +91,7 @@ class PageTree(HTMLParser):
             for numbers in (self.ends, self.chars, self.link_chars, self.tag_counts, self.link_tags):
                 numbers.append(0)
             parent = len(self.tags) - 1
-        self.open.append((tag, parent, hidden))
+        self.open.append((tag, parent, hidden, in_article or tag in ("article", "main")))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -101,12 +100,12 @@ class PageTree(HTMLParser):
             self._close({tag}, BLOCKS - {tag, "p", "li"} if tag not in BLOCKS else {"article", "main", "body"} - {tag})
 
     def handle_data(self, data: str) -> None:
-        _, node, hidden = self.open[-1]
+        _, node, hidden, _ = self.open[-1]
         if not hidden:
             self.pieces.append((node, self.block, data))
             size = len(_SPACE.sub("", data))
             self.chars[node] += size
-            if any(tag == "a" for tag, _, _ in self.open[-4:]):
+            if any(tag == "a" for tag, *_ in self.open[-4:]):
                 self.link_chars[node] += size
 
     def densities(self) -> list[float]:
