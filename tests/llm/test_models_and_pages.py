@@ -88,6 +88,18 @@ def test_header_of_a_deeply_nested_article():
     assert main_text(page) == "Title\nLead.\nStory."
 
 
+def test_marked_wrappers_keep_the_article():
+    story = "<p>This is a paragraph of the story, long enough to count as text.</p>" * 4
+    want = main_text(f"<body><div>{story}</div>")
+    side = '<div class="sidebar"><p>Beside it</p></div><div class="comments"><p>I disagree</p></div>'
+    assert want.count("\n") == 3
+    assert main_text(f'<body><p>Site</p><div class="layout with-sidebar"><article>{story}</article>{side}</div>') == want
+    assert main_text(f'<body><div class="page comments-open"><div>{story}</div>{side}</div>') == want
+    assert main_text(f'<body><div><div class="x-widget-text a">{story}</div></div>{side}') == want
+    # Long comments do not take the place of a short article.
+    assert main_text(f'<body><article><p>Short.</p></article><div class="comments">{story * 9}</div>') == "Short."
+
+
 def test_preferences_round_trip(spark):
     turn = lambda role, text: (role, text)
     start = [turn("user", "hi"), turn("assistant", "hello"), turn("user", "more")]

@@ -4,13 +4,15 @@ Every element has a density: characters per tag, adjusted for how much of it is
 The element whose children's densities have the largest sum holds the article; it is
 widened to the outermost element around it that is at least as dense as the page's body,
 so headings beside the text are not lost.  Elements that never belong to an article, such
-as menus and scripts, are left out from the start.
+as menus and scripts, are left out from the start.  Names like "sidebar" only say so if the
+page has its text elsewhere: a layout "with-sidebar" may hold the whole article.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -34,19 +36,29 @@ MARKS = frozenset(
     "sponsor sponsored subscribe toolbar widget".split()
 )
 _ROOTS = frozenset("html body article main".split())
+#: Elements marked alike hold the article if they have this many times the text of all that is not marked.
+WRAPPED = 4
 #: An open element that the second kind of tag ends.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 _SPACE = re.compile(r"\s+")
+_NO_LETTERS = re.compile(r"[^a-z]+")
 
 
 class PageTree(HTMLParser):
-    """Elements in page order, with the text pieces and the blocks that these belong to."""
+    """Elements in page order, with the text pieces and the blocks that these belong to.
 
-    def __init__(self, html: str):
+    Names in ``wrappers`` mark nothing.
+    """
+
+    def __init__(self, html: str, wrappers: frozenset[str] = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.wrappers = wrappers
+        #: Characters outside links, by the names that hide them (none: not hidden) and whether an article holds them.
+        self.plain: Counter[tuple[frozenset[str], bool]] = Counter()
         self.tags, self.parents, self.ends = ["#page"], [-1], [0]
         self.chars, self.link_chars, self.tag_counts, self.link_tags = [0], [0], [0], [0]
-        self.open: list[tuple[str, int, bool, bool]] = [("#page", 0, False, False)]
+        #: Tag, node, names that hide the element (None: it is no article text in any case), whether it is in an article.
+        self.open: list[tuple[str, int, frozenset[str] | None, bool]] = [("#page", 0, frozenset(), False)]
         self.pieces: list[tuple[int, int, str]] = []
         self.block = 0
         self.feed(html)
@@ -69,6 +81,12 @@ class PageTree(HTMLParser):
             if tag in until:
                 return
 
+    def _marks(self, names: str) -> frozenset[str]:
+        """Those of an element's names that say it is no article text."""
+        if MARKS.isdisjoint(_NO_LETTERS.split(names)):
+            return frozenset()
+        return frozenset(n for n in names.split() if n not in self.wrappers and not MARKS.isdisjoint(_NO_LETTERS.split(n)))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.block += 1
@@ -80,12 +98,15 @@ class PageTree(HTMLParser):
                 self.handle_data(" ")
             return
         _, parent, hidden, in_article = self.open[-1]
-        if not hidden:
-            marks = re.split(r"[^a-z]+", " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower())
-            named = tag not in _ROOTS and not MARKS.isdisjoint(marks)
+        if hidden is not None:
+            names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
             unseen = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-            hidden = tag in OUTSIDE or named or unseen or tag == "header" and not in_article
-        if not hidden:
+            if tag in OUTSIDE or unseen or tag == "header" and not in_article:
+                hidden = None
+            elif tag not in _ROOTS and names and (marks := self._marks(names)):
+                hidden, in_article = None if hidden else marks, False
+        seen = hidden is not None and not hidden
+        if seen:
             self.tags.append(tag)
             self.parents.append(parent)
             for numbers in (self.ends, self.chars, self.link_chars, self.tag_counts, self.link_tags):
@@ -100,14 +121,28 @@ class PageTree(HTMLParser):
             self._close({tag}, BLOCKS - {tag, "p", "li"} if tag not in BLOCKS else {"article", "main", "body"} - {tag})
 
     def handle_data(self, data: str) -> None:
-        _, node, hidden, _ = self.open[-1]
+        _, node, hidden, in_article = self.open[-1]
+        if hidden is None:
+            return
+        size = len(_SPACE.sub("", data))
+        linked = any(tag == "a" for tag, *_ in self.open[-4:])
+        if not linked:
+            self.plain[hidden, in_article] += size
         if not hidden:
             self.pieces.append((node, self.block, data))
-            size = len(_SPACE.sub("", data))
             self.chars[node] += size
-            if any(tag == "a" for tag, *_ in self.open[-4:]):
+            if linked:
                 self.link_chars[node] += size
 
+    def wrapping(self) -> frozenset[str]:
+        """Names that hide the article itself, if any do; the text of article and main elements decides if there is some."""
+        sizes = {names: n for (names, in_article), n in self.plain.items() if in_article and n}
+        if not sizes:
+            for (names, _), n in self.plain.items():
+                sizes[names] = sizes.get(names, 0) + n
+        largest = max(sizes, key=sizes.__getitem__, default=frozenset())
+        return largest if sizes.get(largest, 0) > WRAPPED * sizes.get(frozenset(), 0) else frozenset()
+
     def densities(self) -> list[float]:
         """Composite density per element, after adding up counts from the leaves to the root."""
         for node in range(len(self.tags) - 1, 0, -1):
@@ -129,6 +164,8 @@ class PageTree(HTMLParser):
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, one per line, white space inside a block made one space."""
     tree = PageTree(html or "")
+    while names := tree.wrapping():
+        tree = PageTree(html or "", tree.wrappers | names)
     density = tree.densities()
     sums = [0.0] * len(density)
     for node in range(1, len(density)):
