@@ -17,6 +17,7 @@ from tillbook.llm import (
     page_text,
     personal_data,
     quality,
+    sharding,
     toxicity,
     vector_duplicates,
 )
@@ -90,3 +91,21 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
         corpus_table(spark, base_dir, "documents"), corpus_table(spark, base_dir, "labels"), ~test
     )
     return scores.select("doc_id", test.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shard of each document and its place there, and where it would be with one more shard."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    documents = corpus_table(spark, base_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    tree = sharding.even_tree(regions=2, racks=2, shards=2)
+    return sharding.assign_shards(documents, tree).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        sharding.shard_of(F.col("doc_id"), sharding.grown(tree)).cast("int").alias("grown_shard"),
+    )
