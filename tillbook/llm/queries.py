@@ -19,9 +19,12 @@ from tillbook.llm import (
     quality,
     sharding,
     toxicity,
+    vector_codes,
     vector_duplicates,
 )
 from tillbook.llm.labelled import held_out
+from tillbook.operators.sizing import bounded_broadcast, spread
+from tillbook.sources.store import checkpoint_root
 from tillbook.sources.tables import table_path
 
 
@@ -109,3 +112,19 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
         "slot",
         sharding.shard_of(F.col("doc_id"), sharding.grown(tree)).cast("int").alias("grown_shard"),
     )
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vector as a code of 16 bytes, with what the code loses, also summed over its label."""
+    checkpoint_root(spark)
+    vectors = spread(corpus_table(spark, base_dir, "embeddings"))
+    books = vector_codes.fit_codebooks(vectors, parts=16, entries=64, rounds=2, scale=256)
+    coded = vector_codes.encode_vectors(vectors.select("vec_id", "label", "embedding"), books).checkpoint()
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(bounded_broadcast(by_label), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.sha2(F.lit(books.text()).cast("binary"), 256).alias("codebooks_sha256"),
+    )
