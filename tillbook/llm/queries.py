@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import (
     contamination,
+    hard_negatives,
     licenses,
     mixing,
     near_duplicates,
@@ -128,3 +129,10 @@ def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
         "label_error",
         F.sha2(F.lit(books.text()).cast("binary"), 256).alias("codebooks_sha256"),
     )
+
+
+def mined_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; a seventh of the labels is moved on by one first, as wrong labels would be."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = corpus_table(spark, base_dir, "embeddings").withColumn("label", label)
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0, positives=5, negatives=3, percent=(50, 95), scale=256)

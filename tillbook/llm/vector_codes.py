@@ -68,14 +68,12 @@ def nearest(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndar
     return entry[np.searchsorted(row, np.arange(len(parts)))], least // len(walsh)
 
 
-def _whole_parts(column: pa.Array, books_shape: tuple[int, int], scale: int) -> np.ndarray:
-    """A list column as integers by row, part and position; shorter vectors end in zeros."""
-    parts, size = books_shape
-    lengths = np.diff(column.offsets.to_numpy())
-    out = np.zeros((len(column), parts * size), np.int64)
+def whole_numbers(column: pa.Array, length: int, scale: int) -> np.ndarray:
+    """A list column times ``scale``, rounded down, as rows of ``length`` integers; shorter vectors end in zeros."""
+    out = np.zeros((len(column), length), np.int64)
     values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    out[np.arange(parts * size) < lengths[:, None]] = np.floor(values * scale).astype(np.int64)
-    return out.reshape(len(column), parts, size)
+    out[np.arange(length) < np.diff(column.offsets.to_numpy())[:, None]] = np.floor(values * scale).astype(np.int64)
+    return out
 
 
 def _coded(batch: pa.RecordBatch, books: Codebooks) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
@@ -83,7 +81,7 @@ def _coded(batch: pa.RecordBatch, books: Codebooks) -> Iterator[tuple[slice, np.
     count, _, size = books.entries.shape
     for start in range(0, len(batch), STEP):
         rows = batch.slice(start, STEP)
-        parts = _whole_parts(rows.column("vector"), (count, size), books.scale)
+        parts = whole_numbers(rows.column("vector"), count * size, books.scale).reshape(-1, count, size)
         found = [nearest(parts[:, p], books.entries[p]) for p in range(count)]
         yield slice(start, start + len(rows)), parts, np.stack([f[0] for f in found], 1), np.stack([f[1] for f in found], 1)
 
@@ -133,9 +131,9 @@ def fit_codebooks(
     if (2 * scale * (peak or 0) + 2) ** 2 * 2 * size * size * parts >= 2**63:
         raise ValueError(f"components up to {peak} are too large to be compared exactly at scale {scale}")
     # Equal keys are told apart by their vectors, so reruns start alike.
-    first = rows.orderBy("key", "vector").limit(entries).toArrow().combine_chunks()
-    start = _whole_parts(first["vector"].combine_chunks(), (parts, size), scale) if len(first) else np.zeros((0, parts, size), np.int64)
-    books = Codebooks(start.transpose(1, 0, 2).copy(), scale)
+    first = rows.orderBy("key", "vector").limit(entries).toArrow()
+    start = whole_numbers(pa.concat_arrays(first["vector"].chunks), parts * size, scale) if len(first) else np.zeros((0, parts * size), np.int64)
+    books = Codebooks(start.reshape(-1, parts, size).transpose(1, 0, 2).copy(), scale)
     for _ in range(rounds if len(first) else 0):
         sums = rows.select("vector").mapInArrow(_part_sums(books), "place long, total long, n long")
         sums = sums.groupBy("place").agg(F.sum("total").alias("total"), F.sum("n").alias("n")).toPandas()
