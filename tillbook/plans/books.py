@@ -104,8 +104,7 @@ def close_months(
     if ended and (last is None or ended > last):
         run = f"{ended.isoformat()}-{uuid.uuid4().hex}"
         store.write("entries", run, entries.filter(F.col("book_month") <= F.lit(ended)))
-        written = spark.read.schema(ENTRIES_SCHEMA).parquet(os.path.join(store_dir, "entries", f"batch={run}"))
-        store.write("books", run, book_totals(written).coalesce(1))
+        store.write("books", run, book_totals(store.batch("entries", run)).coalesce(1))
         store.commit(run)
         last = ended
     still_open = entries if last is None else entries.filter(F.col("book_month").isNull() | (F.col("book_month") > F.lit(last)))

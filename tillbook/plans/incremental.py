@@ -75,6 +75,14 @@ class BatchStore:
         """Ids of committed batches (one small row per batch, so the list stays bounded)."""
         return [r["batch_id"] for r in self.log().select("batch_id").collect()]
 
+    def latest_id(self) -> str | None:
+        """Id of the batch that was committed last."""
+        return self.log().agg(F.max_by("batch_id", "seq")).first()[0]
+
+    def batch(self, name: str, batch_id: str) -> DataFrame:
+        """What one batch wrote to a table."""
+        return self.spark.read.parquet(os.path.join(self.root, name, f"batch={batch_id}"))
+
     def table(self, name: str, schema: T.StructType) -> DataFrame:
         """Rows of committed batches only, read by explicit partition path.
 
