@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tillbook.operators import insights as N
 from tillbook.operators import items as I
 from tillbook.operators.cleaning import price_list_ids, product_lookup
+from tillbook.operators.price_history import price_changes, unit_payments
+from tillbook.operators.returning import return_probabilities
 from tillbook.operators.sales import per_receipt
 from tillbook.operators.sizing import bounded_broadcast
 from tillbook.plans import stages
@@ -52,3 +54,14 @@ def payment_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Receipt and cashier scores for unusual payment differences."""
     receipts = per_receipt(stages.staged_fact(spark, base_dir)).withColumnRenamed("total_bayar_kasir", "total_bayar")
     return N.payment_anomaly_scores(receipts)
+
+
+def member_return_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each member was to buy again within the last 30 days, judged on the day before them."""
+    return return_probabilities(stages.unique_receipts(spark, base_dir))
+
+
+def price_change_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The days on which each item's price changed, by the payments of receipts with a single item."""
+    lines = stages.staged_lines(spark, base_dir, with_ids=False, keep=("tanggal", "total_bayar"))
+    return price_changes(unit_payments(lines))
