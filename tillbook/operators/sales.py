@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import is_named, member_key
+from tillbook.functions.text import is_named, member_key, normalize_name
 
 
 def _ranked(df: DataFrame, value: str, name: str, k: int) -> DataFrame:
@@ -138,6 +138,33 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
     )
 
 
+def totals_by_all_levels(fact: DataFrame) -> DataFrame:
+    """Receipts, units and revenue by month, cashier and product, for every choice of these three.
+
+    ``by_month``, ``by_cashier`` and ``by_product`` tell which are chosen; the others are NULL.
+    Lines are summed once to the finest level.  A receipt counts there for each of its products and,
+    separately, for one of them, so both counts add up on every level and no receipt
+    has to be counted anew.
+    """
+    month, cashier = F.trunc("tanggal", "month").alias("sale_month"), normalize_name("cashier_name").alias("cashier")
+    per_product = fact.groupBy("transaction_id", month, cashier, "product_name").agg(
+        F.sum("quantity").alias("units"), F.sum("subtotal_sistem").alias("revenue")
+    )
+    first = F.row_number().over(Window.partitionBy("transaction_id").orderBy("product_name")) == 1
+    finest = (
+        per_product.withColumn("_first", first)
+        .groupBy("sale_month", "cashier", "product_name")
+        .agg(F.count(F.lit(1)).alias("_with_product"), F.count_if("_first").alias("_receipts"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    )
+    chosen = {by: F.grouping(c) == 0 for by, c in (("by_month", "sale_month"), ("by_cashier", "cashier"), ("by_product", "product_name"))}
+    return finest.cube("sale_month", "cashier", "product_name").agg(
+        *[flag.alias(by) for by, flag in chosen.items()],
+        F.when(chosen["by_product"], F.sum("_with_product")).otherwise(F.sum("_receipts")).alias("receipts"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").alias("revenue"),
+    ).select(*chosen, "sale_month", "cashier", "product_name", "receipts", "units", "revenue")
+
+
 def member_summary(fact: DataFrame) -> DataFrame:
     """Per member (case-insensitive): receipts, recorded and system spend, first and last visit."""
     receipts = per_receipt(fact).filter(F.col("status_member") == F.lit("Member"))

@@ -7,12 +7,19 @@ line items without numbering them.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import items as I
+from tillbook.operators import reach
 from tillbook.operators import sales as S
+from tillbook.operators.baskets import basket_rules as rules_of
+from tillbook.operators.baskets import baskets
 from tillbook.plans import stages
 from tillbook.plans.stages_sql import with_stages
+from tillbook.sources.store import checkpoint_root
 
 TOP_MEMBERS_K = 10
 
@@ -243,3 +250,31 @@ CASHIER_DAILY_TAKINGS_SQL = with_stages(
        count(*) FILTER (WHERE total_bayar < 0) AS refunds
 FROM unique_receipts GROUP BY 1, 2"""
 )
+
+
+def sales_totals_all_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales by month, cashier and product with every subtotal up to the grand total."""
+    return S.totals_by_all_levels(stages.staged_fact(spark, base_dir, keep=("tanggal", "cashier_name")))
+
+
+SALES_TOTALS_ALL_LEVELS_SQL = with_stages(
+    """SELECT grouping(sale_month) = 0 AS by_month, grouping(cashier) = 0 AS by_cashier, grouping(product_name) = 0 AS by_product,
+       sale_month, cashier, product_name, count(DISTINCT transaction_id) AS receipts,
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(subtotal_sistem) AS BIGINT) AS revenue
+FROM (
+    SELECT *, CAST(date_trunc('month', tanggal) AS DATE) AS sale_month, lower(trim(cashier_name, ' ')) AS cashier FROM staged_fact
+)
+GROUP BY CUBE (sale_month, cashier, product_name)"""
+)
+
+
+def basket_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which products are bought together with which sets of others, and how much more often than by chance."""
+    checkpoint_root(spark)
+    return rules_of(baskets(stages.staged_fact(spark, base_dir, keep=())).checkpoint())
+
+
+def member_reach(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """How many members bought within a week, a month and since the start, per sale date, from stored daily summaries."""
+    target = store_dir or os.path.join(checkpoint_root(spark), f"member-days-{uuid.uuid4().hex}")
+    return reach.member_reach(reach.add_receipts(spark, stages.receipts(spark, base_dir), target))
