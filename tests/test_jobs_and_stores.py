@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows
 from tests.fixture_data import write_tables
+from tillbook.plans import cleaning_queries as cq
 from tillbook.plans import incremental, jobs
+from tillbook.plans import item_queries as iq
+from tillbook.plans import loyalty_queries as lq
+from tillbook.plans import reconcile_queries as rq
 from tillbook.plans import sales_queries as sq
 from tillbook.sources.tables import read_points, read_prices, read_receipts
 
@@ -26,6 +31,58 @@ def test_staged_job_rerun_identical(spark, small_dir, scratch_dir):
     assert rows(second["sales_lines_full"]) == rows(sq.sales_lines_full(spark, small_dir))
 
 
+ANSWERS = {
+    "unmapped_products": iq.unmapped_products,
+    "best_seller": sq.best_seller,
+    "product_revenue": sq.product_revenue,
+    "payment_variance": rq.payment_variance,
+    "top_member": sq.top_member,
+    "points_errors": lq.points_errors,
+    "best_seller_details": sq.best_seller_details,
+    "product_revenue_mapped": sq.product_revenue_mapped,
+    "mismatched_receipts": rq.mismatched_receipts,
+    "top_member_recorded": sq.top_member_recorded,
+    "audit_points": lq.audit_points,
+}
+INPLACE_ANSWERS = {
+    "invalid_member_flags": cq.invalid_member_flags,
+    "unmapped_products": iq.unmapped_products_inplace,
+    "audit_points_max": lq.audit_points_max,
+    "recheck_points": lq.recheck_points,
+    "best_seller_inplace": sq.best_seller_inplace,
+    "product_revenue_inplace": sq.product_revenue_inplace,
+    "mismatched_receipts_inplace": rq.mismatched_receipts_inplace,
+    "top_member_recorded": sq.top_member_recorded,
+}
+
+
+class StoppedError(Exception):
+    pass
+
+
+@pytest.mark.parametrize(
+    "run,answers,stop,version",
+    [(jobs.run_staged_audit, ANSWERS, "top_member", ""), (jobs.run_inplace_repair, INPLACE_ANSWERS, "member_points", "version=1")],
+)
+def test_jobs_store_every_answer_also_after_a_stop(spark, small_dir, scratch_dir, monkeypatch, run, answers, stop, version):
+    write = jobs.materialize_table
+
+    def stopping(df, target, *rest):
+        if stop in target.split(os.sep):
+            raise StoppedError
+        return write(df, target, *rest)
+
+    monkeypatch.setattr(jobs, "materialize_table", stopping)
+    with pytest.raises(StoppedError):
+        run(spark, small_dir, scratch_dir)
+    monkeypatch.setattr(jobs, "materialize_table", write)
+    run(spark, small_dir, scratch_dir)
+    for name, query in answers.items():
+        ranked = name.startswith("product_revenue")
+        stored = spark.read.parquet(os.path.join(scratch_dir, name, version))
+        assert rows(stored, sort=not ranked) == rows(query(spark, small_dir), sort=not ranked), name
+
+
 def test_inplace_job_keeps_sources_and_is_repeatable(spark, scratch_dir):
     src = write_tables(spark, os.path.join(scratch_dir, "src"))
     before = rows(spark.read.parquet(os.path.join(src, "member_points.parquet")))

@@ -39,11 +39,16 @@ def default_output_dir(spark: SparkSession, job: str, source_dir: str) -> str:
     return os.path.join(checkpoint_root(spark), job, digest)
 
 
+def _in_one_file(name: str, answer: DataFrame) -> DataFrame:
+    """Rankings have a row for each product at most; one file keeps their order when they are read again."""
+    return answer.coalesce(1) if name.startswith("product_revenue") else answer
+
+
 def run_staged_audit(spark: SparkSession, source_dir: str, output_dir: str) -> dict[str, DataFrame]:
     """The staged job: clean and stage all tables, store each stage, answer the five questions.
 
-    Returns the stored stages and the answers by name; ``points_errors`` is
-    the report the job ends with.
+    Stages, the report of unmapped names and all ten answers are stored under their names and
+    returned from there; ``points_errors`` is the report the job ends with.
     """
     src = SourceTables.read(spark, source_dir)
 
@@ -61,20 +66,22 @@ def run_staged_audit(spark: SparkSession, source_dir: str, output_dir: str) -> d
     out["balanced_receipts"] = store("balanced_receipts", C.balanced_receipts(validation))
     fact = out["sales_lines_full"] = store("sales_lines_full", I.sales_lines_full(lines))
     earned = out["earned_points"] = store("earned_points", L.earned_points(fact))
-    out["unmapped_products"] = I.unmapped_products(details)
+    out["unmapped_products"] = store("unmapped_products", I.unmapped_products(details))
 
     unique = I.distinct_receipts(src.receipts)
-    out["best_seller"] = S.best_seller(fact)
-    out["product_revenue"] = S.product_revenue(fact)
-    out["payment_variance"] = C.payment_variance(fact)
-    out["top_member"] = S.top_member(fact)
-    out["points_errors"] = L.points_errors(src.points, earned)
-    out["best_seller_details"] = S.best_seller_details(details)
-    out["product_revenue_mapped"] = S.product_revenue_mapped(I.priced_details(details, price_ids))
-    out["mismatched_receipts"] = C.mismatched_receipts(validation)
-    out["top_member_recorded"] = S.top_member_recorded(unique)
-    out["audit_points"] = L.audit_points(src.points, unique)
-    return out
+    answers = {
+        "best_seller": S.best_seller(fact),
+        "product_revenue": S.product_revenue(fact),
+        "payment_variance": C.payment_variance(fact),
+        "top_member": S.top_member(fact),
+        "points_errors": L.points_errors(src.points, earned),
+        "best_seller_details": S.best_seller_details(details),
+        "product_revenue_mapped": S.product_revenue_mapped(I.priced_details(details, price_ids)),
+        "mismatched_receipts": C.mismatched_receipts(validation),
+        "top_member_recorded": S.top_member_recorded(unique),
+        "audit_points": L.audit_points(src.points, unique),
+    }
+    return out | {name: store(name, _in_one_file(name, answer)) for name, answer in answers.items()}
 
 
 def staged_audit_job(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,7 +99,8 @@ def run_inplace_repair(
     ``version`` of each table under ``output_dir``; the sources remain as they
     were.  Invalid flags are reported from the source before they are fixed,
     and the points audit runs before and after the repair.  The repair always
-    starts from the source ledger, so a rerun never repairs twice.
+    starts from the source ledger, so a rerun never repairs twice.  Reports and
+    answers are stored and returned in the same way as the tables.
     """
     src = SourceTables.read(spark, source_dir)
 
@@ -101,27 +109,29 @@ def run_inplace_repair(
 
     unique = I.distinct_receipts(src.receipts)
     out: dict[str, DataFrame] = {}
-    out["invalid_member_flags"] = K.find_invalid_flags(src.customers)
+    out["invalid_member_flags"] = store("invalid_member_flags", K.find_invalid_flags(src.customers))
     out["customers"] = store("customers", K.standardize_flag_short(src.customers))
     price_ids = out["price_list"] = store("price_list", K.price_list_ids(src.prices))
     lines = store("line_items", I.line_items(src.receipts, src.prices, I.INPLACE, price_ids=price_ids))
     details = out["receipt_details"] = store("receipt_details", I.receipt_details(lines))
-    out["unmapped_products"] = I.unmapped_products(details)
-    out["receipt_validation"] = C.receipt_validation(lines)
-    out["audit_points_max"] = L.audit_points_max(src.points, unique)
+    out["unmapped_products"] = store("unmapped_products", I.unmapped_products(details))
+    validation = out["receipt_validation"] = store("receipt_validation", C.receipt_validation(lines))
+    out["audit_points_max"] = store("audit_points_max", L.audit_points_max(src.points, unique))
     repaired = out["member_points"] = store("member_points", L.repaired_points(src.points, unique))
-    out["recheck_points"] = L.recheck_points(repaired, unique)
+    out["recheck_points"] = store("recheck_points", L.recheck_points(repaired, unique))
     # Stored line items carry receipt attributes and menu prices; a mapped
     # line's name equals its menu name.
     matched = I.sales_lines_matched(lines)
     out["sales_lines_matched"] = publish_view(matched, SALES_VIEW)
 
-    out["best_seller_inplace"] = S.best_seller_details(details)
-    out["product_revenue_inplace"] = S.product_revenue_mapped(I.priced_details(details, price_ids))
-    out["mismatched_receipts_inplace"] = C.mismatched_receipts(out["receipt_validation"])
-    out["top_member_recorded"] = S.top_member_recorded(unique)
-    out["audit_points"] = L.audit_points(repaired, unique)
-    return out
+    answers = {
+        "best_seller_inplace": S.best_seller_details(details),
+        "product_revenue_inplace": S.product_revenue_mapped(I.priced_details(details, price_ids)),
+        "mismatched_receipts_inplace": C.mismatched_receipts(validation),
+        "top_member_recorded": S.top_member_recorded(unique),
+        "audit_points": L.audit_points(repaired, unique),
+    }
+    return out | {name: store(name, _in_one_file(name, answer)) for name, answer in answers.items()}
 
 
 def inplace_repair_job(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
