@@ -15,6 +15,7 @@ from tillbook.plans import item_queries as iq
 from tillbook.plans import loyalty_queries as lq
 from tillbook.plans import reconcile_queries as rq
 from tillbook.plans import sales_queries as sq
+from tillbook.sources.schemas import RECEIPTS_SCHEMA
 from tillbook.sources.tables import read_points, read_prices, read_receipts
 
 STAGES = ["clean_customers", "price_list_ids", "receipt_details", "receipt_validation", "balanced_receipts", "sales_lines_full", "earned_points"]
@@ -111,14 +112,37 @@ def test_ingest_with_repeats_and_restart(spark, small_dir, scratch_dir):
     paths = _batches(spark, small_dir, scratch_dir)
     store = os.path.join(scratch_dir, "store")
     incremental.ingest_receipts(spark, paths[:2], store)
-    # A batch written but stopped before its commit: its partition is ignored and rewritten.
-    half = incremental.BatchStore(spark, store)
+    # A batch written but stopped before its commit: its rows are ignored and written again.
+    half = incremental.BucketStore(spark, store)
     half.write("receipts", incremental.batch_id_for(incremental.read_receipt_batch(spark, paths[2])), incremental.read_receipt_batch(spark, paths[2]).limit(3))
     result = incremental.ingest_receipts(spark, paths + [paths[0], paths[3]], store)
     want = read_receipts(spark, small_dir).dropDuplicates(["transaction_id"])
     assert rows(result) == rows(want)
 
 
+def exchanged(df):
+    """The columns by which a plan shuffles rows."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "hashpartitioning(" in line]
+
+
+def test_the_history_is_not_shuffled(spark, small_dir, scratch_dir, monkeypatch):
+    store = os.path.join(scratch_dir, "facts")
+    paths = _batches(spark, small_dir, scratch_dir)
+    incremental.refresh_fact(spark, paths[:3], read_prices(spark, small_dir), store)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = incremental.BucketStore(spark, store)
+        history, fact = kept.table("receipts", RECEIPTS_SCHEMA), kept.table("sales_lines_full", incremental.FACT_SCHEMA)
+        assert exchanged(history.join(fact, "transaction_id")) == []
+        # A new batch is dealt to the buckets once; that is all.
+        new = incremental._new_receipts(kept, incremental.read_receipt_batch(spark, paths[3]))
+        assert len(exchanged(new)) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
 def test_fact_refresh_matches_batch_fact(spark, small_dir, scratch_dir):
     paths = _batches(spark, small_dir, scratch_dir, n=3)
     store = os.path.join(scratch_dir, "facts")

@@ -1,19 +1,23 @@
 """Incremental stores: receipt ingest, incremental fact refresh and the points-ledger upsert.
 
-A store is a folder of tables partitioned by batch (``<table>/batch=<id>``)
-plus a commit log (``_batches``).  A batch is processed as:
+A store is a folder of tables and a commit log (``_batches``); every row belongs
+to a batch.  A batch is processed as:
 
 1. skip it if the log already lists it (a repeated batch changes nothing);
 2. read it with the declared schema (failing on a mismatch), drop copies
    inside it, and drop receipts that committed batches already hold
    (an anti-join on the receipt number);
-3. overwrite its own partition of each table, then append its log entry.
+3. add its rows to each table, then append its log entry.
 
-A stop before step 3 ends leaves the batch out of the log, and partitions of
-uncommitted batches are ignored by readers; rerunning the batch overwrites
-them with the same rows.  So any sequence of batches, repeated or restarted,
+A stop before step 3 ends leaves the batch out of the log, and readers ignore
+rows of batches without a log entry; rerunning the batch adds its rows under
+a new name.  So any sequence of batches, repeated or restarted,
 ends with exactly one row per receipt number.
 
+The receipts and their lines lie in buckets by receipt number.  So the history is
+never shuffled: a new batch is dealt to the same buckets and compared bucket by
+bucket, and joins of the stored tables on the receipt number need no shuffle.
+
 Line ids in the fact are the store's running line count plus a dense
 numbering inside the batch; once a batch commits its ids never change.
 """
@@ -22,6 +26,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +39,9 @@ from tillbook.sources.store import materialize_table
 from tillbook.sources.tables import check_schema
 
 LOG = "_batches"
+KEY = "transaction_id"
+#: Buckets of a new store.
+BUCKETS = 16
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.StringType()),
@@ -69,7 +77,13 @@ class BatchStore:
         return self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
 
     def committed(self, batch_id: str) -> bool:
-        return self.log().filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+        """Whether a batch was committed, under its own id or one that :meth:`attempt` made from it."""
+        return self.log().filter(F.col("batch_id").startswith(batch_id)).limit(1).count() > 0
+
+    @staticmethod
+    def attempt(batch_id: str) -> str:
+        """A new name for the rows of a batch, so that they never mix with those of an attempt that stopped."""
+        return f"{batch_id}-{uuid.uuid4().hex[:12]}"
 
     def committed_ids(self) -> list[str]:
         """Ids of committed batches (one small row per batch, so the list stays bounded)."""
@@ -103,6 +117,43 @@ class BatchStore:
         entry.write.mode("overwrite").parquet(os.path.join(self.root, LOG, batch_id))
 
 
+class BucketStore(BatchStore):
+    """A batch store whose tables lie in ``buckets`` buckets by receipt number.
+
+    The number of buckets is fixed for the life of a store; choose it so that a bucket of the whole
+    history fits into a task.  Each table is known to the session's catalog under a name made
+    from its folder, and stays there as long as its files do.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+        super().__init__(spark, root)
+        self.buckets = buckets
+
+    def _entry(self, name: str, schema: T.StructType) -> str:
+        """The catalog name of a table, which is declared first where the session doesn't know it."""
+        folder = os.path.join(self.root, f"{name}-{self.buckets}-buckets")
+        entry = f"{name}_{hashlib.sha1(folder.encode()).hexdigest()[:16]}"
+        if not self.spark.catalog.tableExists(entry):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+            layout = f"CLUSTERED BY ({KEY}) SORTED BY ({KEY}) INTO {self.buckets} BUCKETS"
+            self.spark.sql(f"CREATE TABLE {entry} ({columns}, batch STRING) USING parquet {layout} LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(entry)
+        return entry
+
+    def write(self, name: str, batch_id: str, df: DataFrame) -> None:
+        entry = self._entry(name, df.schema)
+        rows = df.withColumn("batch", F.lit(batch_id)).repartition(self.buckets, KEY)
+        rows.select(*self.spark.table(entry).columns).write.insertInto(entry)
+
+    def batch(self, name: str, batch_id: str, schema: T.StructType) -> DataFrame:
+        return self.spark.table(self._entry(name, schema)).filter(F.col("batch") == batch_id).select(*schema.names)
+
+    def table(self, name: str, schema: T.StructType) -> DataFrame:
+        """Rows of committed batches only; the log has one small row for each."""
+        committed = self.log().select(F.col("batch_id").alias("batch"))
+        return self.spark.table(self._entry(name, schema)).join(F.broadcast(committed), "batch", "left_semi").select(*schema.names)
+
+
 def read_receipt_batch(spark: SparkSession, path: str) -> DataFrame:
     """One batch file of receipts, read with the declared schema (failing on a mismatch)."""
     check_schema(spark.read.parquet(path).schema, RECEIPTS_SCHEMA, path)
@@ -114,16 +165,17 @@ def _new_receipts(store: BatchStore, batch: DataFrame) -> DataFrame:
     return I.distinct_receipts(batch).join(known, "transaction_id", "left_anti")
 
 
-def ingest_receipts(spark: SparkSession, batch_paths: list[str], store_dir: str) -> DataFrame:
+def ingest_receipts(spark: SparkSession, batch_paths: list[str], store_dir: str, buckets: int = BUCKETS) -> DataFrame:
     """Merge receipt batch files into the receipt store; returns the store's rows."""
-    store = BatchStore(spark, store_dir)
+    store = BucketStore(spark, store_dir, buckets)
     for path in batch_paths:
         batch = read_receipt_batch(spark, path)
         bid = batch_id_for(batch)
         if store.committed(bid):
             continue
-        store.write("receipts", bid, _new_receipts(store, batch))
-        store.commit(bid)
+        attempt = store.attempt(bid)
+        store.write("receipts", attempt, _new_receipts(store, batch))
+        store.commit(attempt)
     return store.table("receipts", RECEIPTS_SCHEMA)
 
 
@@ -145,28 +197,30 @@ FACT_SCHEMA = T.StructType(
 )
 
 
-def refresh_fact(spark: SparkSession, batch_paths: list[str], prices: DataFrame, store_dir: str) -> DataFrame:
+def refresh_fact(
+    spark: SparkSession, batch_paths: list[str], prices: DataFrame, store_dir: str, buckets: int = BUCKETS
+) -> DataFrame:
     """Keep stored receipts, line items and the staged fact current as receipt batches arrive.
 
     Late receipts are simply new receipts; re-sent ones are skipped.  Returns
     the stored fact.
     """
-    store = BatchStore(spark, store_dir)
+    store = BucketStore(spark, store_dir, buckets)
     for path in batch_paths:
         batch = read_receipt_batch(spark, path)
         bid = batch_id_for(batch)
         if store.committed(bid):
             continue
-        new = _new_receipts(store, batch)
-        store.write("receipts", bid, new)
-        fresh = spark.read.parquet(os.path.join(store_dir, "receipts", f"batch={bid}"))
+        attempt = store.attempt(bid)
+        store.write("receipts", attempt, _new_receipts(store, batch))
+        fresh = store.batch("receipts", attempt, RECEIPTS_SCHEMA)
         offset = store.log().agg(F.coalesce(F.sum("lines"), F.lit(0))).first()[0]
         lines = I.line_items(fresh, prices, I.STAGED).withColumn("detail_id", F.col("detail_id") + F.lit(offset))
-        store.write("line_items", bid, lines)
-        stored_lines = spark.read.parquet(os.path.join(store_dir, "line_items", f"batch={bid}"))
-        store.write("receipt_details", bid, I.receipt_details(stored_lines))
-        store.write("sales_lines_full", bid, I.sales_lines_full(stored_lines))
-        store.commit(bid, stored_lines.count())
+        store.write("line_items", attempt, lines)
+        stored_lines = store.batch("line_items", attempt, lines.schema)
+        store.write("receipt_details", attempt, I.receipt_details(stored_lines))
+        store.write("sales_lines_full", attempt, I.sales_lines_full(stored_lines))
+        store.commit(attempt, stored_lines.count())
     return store.table("sales_lines_full", FACT_SCHEMA)
 
 
