@@ -2,8 +2,10 @@
 
 from tillbook.streaming.receipts import (
     UpdateLog,
+    late_so_far,
     receipt_stream,
     stream_daily_sales,
+    stream_late_receipts,
     stream_member_points,
     stream_payment_variance,
     stream_product_revenue,
@@ -12,8 +14,10 @@ from tillbook.streaming.receipts import (
 
 __all__ = [
     "UpdateLog",
+    "late_so_far",
     "receipt_stream",
     "stream_daily_sales",
+    "stream_late_receipts",
     "stream_member_points",
     "stream_payment_variance",
     "stream_product_revenue",

@@ -23,3 +23,14 @@ STREAM_DAILY_SALES_SQL = with_stages(
     """SELECT tanggal, count(*) AS receipts, CAST(sum(total_bayar) AS BIGINT) AS recorded_total
 FROM unique_receipts WHERE tanggal IS NOT NULL GROUP BY tanggal"""
 )
+
+STREAM_LATE_RECEIPTS_SQL = with_stages(
+    """, arrived AS (
+    SELECT r.transaction_id, r.tanggal, r.cashier_name, r.total_bayar, min(a.arrived_at) AS arrived_at
+    FROM unique_receipts r JOIN receipt_arrivals a USING (transaction_id)
+    WHERE r.tanggal IS NOT NULL AND a.arrived_at IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM arrived QUALIFY arrived_at > min(arrived_at) OVER (
+    ORDER BY tanggal RANGE BETWEEN INTERVAL 1 DAY FOLLOWING AND UNBOUNDED FOLLOWING
+) + INTERVAL 24 HOUR"""
+)
