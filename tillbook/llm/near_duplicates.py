@@ -8,8 +8,8 @@ whole signatures too.  Documents that agree in all bins of a band share a bucket
 Equal sets are merged first, so a text that occurs a million times is one node.
 Each bucket then yields a star: one document against those not yet grouped with it.
 Links are confirmed on the full sets.  After a few turns with other centres, buckets
-hold few documents that are still apart; of those, all pairs that share a bucket are
-compared one by one on the full sets, so no link depends on the centres drawn.
+hold few documents that are still apart; those are compared with all others around
+them on the full sets, so no link depends on the centres drawn.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.bytewords import NON_SPACE, Words, mix, text_slices
 from tillbook.llm.components import connected_components
+from tillbook.llm.vector_duplicates import united
 from tillbook.sources.store import checkpoint_root
 
 BINS = 256
@@ -32,6 +33,11 @@ BAND_ROWS = 6
 STAR_TURNS = 3
 #: Shingles, of eight bytes each, that may be broadcast.
 BROADCAST_SHINGLES = 2_000_000
+#: Documents and shingles in a block of those that the stars left apart, on average.
+BLOCK_DOCUMENTS = 1_000
+BLOCK_SHINGLES = 1_000_000
+#: Cells of the table by which a task counts shared shingles.
+TABLE_CELLS = 4_000_000
 _ODD = np.random.default_rng(7).integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -156,6 +162,69 @@ def _placed(members: DataFrame, found: DataFrame, draw) -> DataFrame:
     return own.join(centres.filter("low != high").select("band", "hub"), "band")
 
 
+def shared_counts(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of ``x`` shares with each set of ``y``."""
+    sizes = np.array([len(own) for own in (*x, *y)])
+    _, values, times = np.unique(np.concatenate((*x, *y)), return_inverse=True, return_counts=True)
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    several = times[values] > 1
+    values, owners = np.unique(values[several], return_inverse=True)[1], owners[several]
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], owners[order]
+    counts, width = np.zeros((len(x), len(y)), np.float32), max(1, TABLE_CELLS // len(sizes))
+    for start in range(0, int(values[-1]) + 1 if len(values) else 0, width):
+        part = slice(*np.searchsorted(values, (start, start + width)))
+        held = np.zeros((len(sizes), width), np.float32)
+        held[owners[part], values[part] - start] = 1
+        counts += held[: len(x)] @ held[len(x) :].T
+    return counts
+
+
+def _connecting(percent: int):
+    """Of two blocks of a neighbourhood, as many links as are needed to connect what belongs together."""
+
+    def run(table: pa.Table) -> pa.Table:
+        first = table["block"].to_numpy() == table["i"].to_numpy()
+        second = table["block"].to_numpy() == table["j"].to_numpy()
+        ids, place = table["id"].to_numpy(), np.arange(len(table))
+        shingles = pa.concat_arrays(table["shingles"].chunks)
+        sets = np.split(shingles.flatten().to_numpy(), np.cumsum(np.diff(shingles.offsets.to_numpy()))[:-1])
+        x, y = place[first], place[second]
+        _, heads, component = np.unique(table["component"].to_numpy(), return_index=True, return_inverse=True)
+        groups = before = heads[component]
+        if len(x) and len(y):
+            counts, sizes = shared_counts([sets[k] for k in x], [sets[k] for k in y]), np.array([len(s) for s in sets])
+            union = sizes[x][:, None] + sizes[y] - counts
+            i, j = np.nonzero((counts * 100 >= union * percent) & (groups[x][:, None] != groups[y]))
+            groups = united(groups, x[i], y[j])
+        joined = np.flatnonzero(groups != before)
+        return pa.table([pa.array(ids[joined]), pa.array(ids[groups[joined]])], ["a", "b"])
+
+    return run
+
+
+def _missed(left: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar documents among those that share a bucket but are still apart.
+
+    Components that meet in a bucket, directly or over others, form a neighbourhood.  All its
+    documents are compared with each other on their full sets, in blocks of bounded size, each
+    pair of blocks in a group of its own.  So a set is sent once for each block of its
+    neighbourhood, not once for each bucket or pair.
+    """
+    left = left.checkpoint()
+    near = connected_components(left.select("component", "hub.component").toDF("component", "other"))
+    near = near.toDF("component", "_near")
+    docs = left.select("id", "component", "n").distinct().join(near, "component", "left")
+    docs = docs.withColumn("_near", F.coalesce("_near", "component")).checkpoint()
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_DOCUMENTS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    docs = docs.join(docs.groupBy("_near").agg(blocks.alias("_blocks")), "_near")
+    docs = docs.withColumn("block", F.pmod(F.xxhash64("id"), F.col("_blocks")).cast("int"))
+    met = docs.withColumn("_other", F.explode(F.expr("sequence(0, _blocks - 1)"))).select(
+        "_near", F.least("block", "_other").alias("i"), F.greatest("block", "_other").alias("j"), "block", "id", "component"
+    )
+    return met.join(sets, "id").groupBy("_near", "i", "j").applyInArrow(_connecting(percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (doc_id, text).
 
@@ -197,17 +266,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         )
         found = connected_components(_confirmed(pairs.distinct(), sets, percent).union(found))
 
-    left = _placed(members, found, F.xxhash64("id")).join(distinct.select("id", "bands"), "id")
-    x, y = left.alias("x"), left.alias("y")
-    missed = x.join(
-        y,
-        (F.col("x.band") == F.col("y.band"))
-        & (F.col("x.component") < F.col("y.component"))
-        & _alike(F.col("x.n"), F.col("y.n"), percent)
-        # A pair meets in many buckets and is taken from one.
-        & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")),
-    ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    found = connected_components(_confirmed(missed, sets, percent).union(found))
+    found = connected_components(_missed(_placed(members, found, F.xxhash64("id")), sets, percent).union(found))
 
     groups = distinct.select("k1", "k2", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
     groups = groups.select("k1", "k2", F.coalesce("component", "id").alias("component_id"))
