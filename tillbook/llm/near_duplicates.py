@@ -260,6 +260,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         # most groups with few comparisons; later ones try other centres for what is left.
         draw = F.xxhash64("id") if turn == 0 else F.xxhash64("id", "band", F.lit(turn))
         placed = _placed(members, found, draw)
+        if turn:
+            # Components only grow, so a bucket that is settled stays so and is not looked at again.
+            placed = placed.checkpoint()
+            members = placed.select("band", "id", "n")
         apart = F.col("component") != F.col("hub.component")
         pairs = placed.filter(apart & _alike(F.col("n"), F.col("hub.n"), percent)).select(
             F.col("hub.id").alias("a"), F.col("id").alias("b")
