@@ -4,8 +4,9 @@ Every element has a density: characters per tag, adjusted for how much of it is
 The element whose children's densities have the largest sum holds the article; it is
 widened to the outermost element around it that is at least as dense as the page's body,
 so headings beside the text are not lost.  Elements that never belong to an article, such
-as menus and scripts, are left out from the start.  Names like "sidebar" only say so if the
-page has its text elsewhere: a layout "with-sidebar" may hold the whole article.
+as menus and scripts, are left out from the start.  Names like "sidebar" say so for containers,
+if the page has its text elsewhere: a layout "with-sidebar" may hold the whole article.  Headings,
+paragraphs and sections are often named after what they tell, so less counts there.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ BLOCKS = frozenset(
 OUTSIDE = frozenset(
     "nav footer aside form script style noscript template iframe svg canvas object button select textarea dialog menu head title".split()
 )
-#: Words in an element's class, id or role that say the same.
+#: Elements that hold others.  A word in their class or role may say the same; for others, only a whole name does.
+CONTAINERS = frozenset("address center details div dl fieldset header ol section table ul".split())
+#: These words.
 MARKS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "login masthead menu modal nav navbar navigation newsletter notice popup promo related reviews share sharing sidebar social "
@@ -57,8 +60,9 @@ class PageTree(HTMLParser):
         self.plain: Counter[tuple[frozenset[str], bool]] = Counter()
         self.tags, self.parents, self.ends = ["#page"], [-1], [0]
         self.chars, self.link_chars, self.tag_counts, self.link_tags = [0], [0], [0], [0]
-        #: Tag, node, names that hide the element (None: it is no article text in any case), whether it is in an article.
-        self.open: list[tuple[str, int, frozenset[str] | None, bool]] = [("#page", 0, frozenset(), False)]
+        #: Tag, node, names that hide the element (None: it is no article text in any case), whether it is in an article, in a link.
+        self.open: list[tuple[str, int, frozenset[str] | None, bool, bool]] = [("#page", 0, frozenset(), False, False)]
+        self.open_tags: Counter[str] = Counter()
         self.pieces: list[tuple[int, int, str]] = []
         self.block = 0
         self.feed(html)
@@ -67,11 +71,14 @@ class PageTree(HTMLParser):
             self._pop()
 
     def _pop(self) -> None:
-        _, node, *_ = self.open.pop()
+        tag, node, *_ = self.open.pop()
+        self.open_tags[tag] -= 1
         self.ends[node] = len(self.tags)
 
     def _close(self, tags: frozenset | set, until: frozenset | set) -> None:
         """End the innermost open element of ``tags``, unless one of ``until`` stands between."""
+        if not any(self.open_tags[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.open[depth][0]
             if tag in tags:
@@ -81,11 +88,21 @@ class PageTree(HTMLParser):
             if tag in until:
                 return
 
-    def _marks(self, names: str) -> frozenset[str]:
-        """Those of an element's names that say it is no article text."""
-        if MARKS.isdisjoint(_NO_LETTERS.split(names)):
-            return frozenset()
-        return frozenset(n for n in names.split() if n not in self.wrappers and not MARKS.isdisjoint(_NO_LETTERS.split(n)))
+    def _marks(self, tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> frozenset[str]:
+        """Those of an element's names that say it is no article text.
+
+        An id is often made from a heading.  It never hides a heading or a paragraph, and a
+        section, or anything in an article, only if the whole id is such a word.
+        """
+        found = set()
+        for kind, value in attrs:
+            if kind not in ("class", "id", "role") or not value or kind == "id" and tag not in CONTAINERS:
+                continue
+            by_word = tag in CONTAINERS and not (kind == "id" and (in_article or tag == "section"))
+            for name in value.lower().split():
+                if name in MARKS or by_word and not MARKS.isdisjoint(_NO_LETTERS.split(name)):
+                    found.add(name)
+        return frozenset(found) - self.wrappers
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -97,13 +114,12 @@ class PageTree(HTMLParser):
             if tag == "br":
                 self.handle_data(" ")
             return
-        _, parent, hidden, in_article = self.open[-1]
+        _, parent, hidden, in_article, linked = self.open[-1]
         if hidden is not None:
-            names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
             unseen = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
             if tag in OUTSIDE or unseen or tag == "header" and not in_article:
                 hidden = None
-            elif tag not in _ROOTS and names and (marks := self._marks(names)):
+            elif tag not in _ROOTS and attrs and (marks := self._marks(tag, attrs, in_article)):
                 hidden, in_article = None if hidden else marks, False
         seen = hidden is not None and not hidden
         if seen:
@@ -112,7 +128,8 @@ class PageTree(HTMLParser):
             for numbers in (self.ends, self.chars, self.link_chars, self.tag_counts, self.link_tags):
                 numbers.append(0)
             parent = len(self.tags) - 1
-        self.open.append((tag, parent, hidden, in_article or tag in ("article", "main")))
+        self.open.append((tag, parent, hidden, in_article or tag in ("article", "main"), linked or tag == "a"))
+        self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -121,11 +138,10 @@ class PageTree(HTMLParser):
             self._close({tag}, BLOCKS - {tag, "p", "li"} if tag not in BLOCKS else {"article", "main", "body"} - {tag})
 
     def handle_data(self, data: str) -> None:
-        _, node, hidden, in_article = self.open[-1]
+        _, node, hidden, in_article, linked = self.open[-1]
         if hidden is None:
             return
         size = len(_SPACE.sub("", data))
-        linked = any(tag == "a" for tag, *_ in self.open[-4:])
         if not linked:
             self.plain[hidden, in_article] += size
         if not hidden:
