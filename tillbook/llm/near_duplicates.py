@@ -30,7 +30,7 @@ from tillbook.sources.store import checkpoint_root
 BINS = 256
 BAND_ROWS = 6
 #: Times that each unsettled bucket is compared with a centre before its remaining pairs are looked at.
-STAR_TURNS = 3
+STAR_TURNS = 1
 #: Shingles, of eight bytes each, that may be broadcast.
 BROADCAST_SHINGLES = 2_000_000
 #: Documents and shingles in a block of those that the stars left apart, on average.
