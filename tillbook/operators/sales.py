@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import is_named, member_key, normalize_name
+from tillbook.functions.text import is_blank_name, is_named, member_key, normalize_name
+from tillbook.operators.keys import default_bucket_count, group_starts, range_bounds
+from tillbook.sources.store import checkpoint_root
 
 
 def _ranked(df: DataFrame, value: str, name: str, k: int) -> DataFrame:
@@ -178,6 +180,37 @@ def member_summary(fact: DataFrame) -> DataFrame:
     ).drop("_member")
 
 
+def member_segments(receipts: DataFrame, scores: int = 5) -> DataFrame:
+    """Each member with a score from 1 to ``scores`` for how recently, how often and for how much they bought.
+
+    A score tells in which fifth (by default) of all members one stands: it grows with the number of
+    members who have a strictly lower value.  Members with equal values score alike, and a
+    missing value is the lowest.  ``receipts`` must be deduplicated.  Members are counted per
+    value and added up over ranges of values, so no task sorts them all.
+    """
+    spark = receipts.sparkSession
+    checkpoint_root(spark)
+    known = (
+        receipts.filter(~is_blank_name("member_name"))
+        .groupBy(member_key("member_name").alias("_member"))
+        .agg(
+            F.min("member_name").alias("member_name"),
+            F.unix_date(F.max("tanggal")).cast("bigint").alias("recency"),
+            F.count(F.lit(1)).alias("frequency"),
+            F.sum("total_bayar").alias("spend"),
+        )
+        .fillna(-(1 << 62), ["recency", "spend"])
+        .checkpoint()
+    )
+    members, result = known.count(), known
+    for measure in ("recency", "frequency", "spend"):
+        counts = known.groupBy(measure).agg(F.count(F.lit(1)).alias("_n"))
+        lower = group_starts(counts, measure, "_n", range_bounds(known, measure, default_bucket_count(spark)))
+        score = F.expr(f"cast(1 + ({scores} * _group_start) div {max(members, 1)} as int)").alias(f"{measure}_score")
+        result = result.join(lower.select(measure, score), measure)
+    return result.select("member_name", "recency_score", "frequency_score", "spend_score")
+
+
 def nonpositive_payments(fact: DataFrame) -> DataFrame:
     """Receipts recorded with a zero or negative payment, with their system value."""
     receipts = per_receipt(fact.filter(F.col("total_bayar_kasir") <= 0))

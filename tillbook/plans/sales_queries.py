@@ -278,3 +278,15 @@ def member_reach(spark: SparkSession, base_dir: str, store_dir: str | None = Non
     """How many members bought within a week, a month and since the start, per sale date, from stored daily summaries."""
     target = store_dir or os.path.join(checkpoint_root(spark), f"member-days-{uuid.uuid4().hex}")
     return reach.member_reach(reach.add_receipts(spark, stages.receipts(spark, base_dir), target))
+
+
+def member_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores of every member for how recently, how often and for how much they bought."""
+    return S.member_segments(stages.unique_receipts(spark, base_dir))
+
+
+MEMBER_SEGMENTS_SQL = f"""SELECT member_name,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_date NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY receipts) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY recorded_spend NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS spend_score
+FROM ({MEMBER_SUMMARY_SQL})"""
