@@ -26,16 +26,17 @@ def _rendered(turns: Column) -> Column:
 
 def _mask(turns: Column, rendered: Column) -> Column:
     """[start, end) in characters of what is learnt: each assistant turn after its header, end marker included."""
-    lengths = F.transform(rendered, lambda t: F.length(t))
-    ends = F.transform(lengths, lambda _, i: F.aggregate(F.slice(lengths, 1, i + 1), F.lit(0), lambda a, b: a + b))
-    spans = F.transform(
-        turns,
-        lambda t, i: F.when(
-            t["role"] == "assistant",
-            F.struct((ends[i] - lengths[i] + len(f"{START}assistant\n")).alias("start"), (ends[i] - 1).alias("end")),
-        ),
-    )
-    return F.filter(spans, lambda s: s.isNotNull())
+    sized = F.zip_with(turns, rendered, lambda t, r: F.struct((t["role"] == "assistant").alias("learnt"), F.length(r).alias("length")))
+    nothing = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
+
+    def further(seen: Column, turn: Column) -> Column:
+        # The end so far is carried along, so each turn is looked at once.
+        end = seen["end"] + turn["length"]
+        own = F.struct((seen["end"] + len(f"{START}assistant\n")).alias("start"), (end - 1).alias("end"))
+        spans = F.when(turn["learnt"], F.concat(seen["spans"], F.array(own))).otherwise(seen["spans"])
+        return F.struct(end.alias("end"), spans.alias("spans"))
+
+    return F.aggregate(sized, nothing, further)["spans"]
 
 
 def conversations(turns: DataFrame) -> DataFrame:
@@ -56,7 +57,9 @@ def preference_pairs(pairs: DataFrame) -> DataFrame:
     text (``chosen``, ``rejected``) and the character spans to learn (``chosen_mask``,
     ``rejected_mask``).  A prompt and a completion joined are the whole conversation.  A
     NULL conversation is an empty one, NULL roles and texts are empty strings and equal
-    each other.  Equal conversations leave both completions empty.
+    each other.  Equal conversations leave both completions empty.  Every row gives one row,
+    repeated pairs too, so an empty table gives an empty result; other columns are ignored.
+    Long conversations are formatted whole, in a time that grows with their number of turns.
     """
     empty = F.array().cast("array<struct<role:string,text:string>>")
     only = lambda c: F.coalesce(F.transform(c, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))), empty)
