@@ -51,7 +51,7 @@ def test_vectors_match_all_pairs(spark):
 
 
 def test_every_link_of_a_loose_group_counts(spark, monkeypatch):
-    monkeypatch.setattr(vector_duplicates, "SLAB_VALUES", 200_000)  # several slabs
+    monkeypatch.setattr(vector_duplicates, "BLOCK_VECTORS", 3_000)  # several blocks
     draw = np.random.default_rng(6)
     x = draw.standard_normal(64) + 0.295 * draw.standard_normal((12_000, 64))
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
@@ -75,6 +75,19 @@ def test_a_vector_between_groups_keeps_all_links(spark):
     assert {(r.vec_id % 4, r.n_links, r.vec_id - r.component_id) for r in got} == {(0, 2, 0), (1, 1, 1), (2, 2, 2), (3, 3, 3)}
 
 
+def test_copies_of_a_vector_and_other_columns(spark):
+    draw = np.random.default_rng(9)
+    one, near, far = draw.standard_normal((3, 32))
+    near = one + 0.1 * near
+    rows = [(i, one.tolist(), 7, "x") for i in range(50, 5_050)] + [(3, near.tolist(), 7, "x"), (4, (2 * one).tolist(), 7, None), (5, far.tolist(), 7, "x")]
+    table = spark.createDataFrame(rows + rows[-1:], "vec_id long, embedding array<float>, copies int, component string")
+    got = near_duplicate_vectors(table).collect()
+    assert len(got) == len(rows) + 1
+    assert {(r.n_links, r.component_id) for r in got if r.vec_id != 5} == {(5_001, 3)}
+    assert {(r.n_links, r.component_id, r.kept) for r in got if r.vec_id == 5} == {(0, 5, True)}
+    assert near_duplicate_vectors(table.limit(0)).collect() == []
+
+
 def test_main_text():
     page = """<html><head><title>T</title><script>var a="<p>no</p>"</script></head><body><nav><a href=x>Home</a></nav>
     <div class="ad">Buy this now, it is very good</div><article><h1>A &amp; B</h1><p><b>First  line<br>goes on<p>Second.
