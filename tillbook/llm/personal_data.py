@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +32,15 @@ contact {email:sales [at] shop.example.net}, we answer soon
 The address {email:lee.99 @ mail.example.com} was wrong.
 send it to {email:info@localhost} please
 {email:Max.Muster (at) firma.example.de} ist neu
-ask {email:the.94@mail8.example.com} about the plan
-{email:ona.11@mail2.example.com} and {email:re.7@mail5.example.com} wrote back
+ask {email:jo.sand@post.example.org} about the plan
+{email:t_moor31@post.example.org} and {email:kay.7@desk.example.net} wrote back
 you can write {email:team at example dot org} any time
 They were at home. At noon and at night, it rained.
 not at all. We dot the line at the end.
 call me at {phone:(020) 555-0142} today
 phone {phone:555-772-9921} after six
 Tel. {phone:030 5550 1234}, Mo bis Fr
-my number is {phone:(729) 555-7725} and his is {phone:(361) 555-8283}
+my number is {phone:(212) 555-0118} and his is {phone:(415) 555-0190}
 ring {phone:0049 30 555 01 77} for help
 appelez le {phone:01 55 50 12 34} demain
 llame al {phone:915 550 123} por favor
@@ -47,17 +49,17 @@ on {phone:+44 20 5550 1234}, ask for Jo
 fax {phone:555.772.9921} or letter
 from host {ip:10.0.0.7} at night
 the server {ip:192.168.14.201} is down
-login from {ip:161.17.88.162} and {ip:56.187.231.175}
+login from {ip:198.51.100.24} and {ip:203.0.113.177}
 ping {ip:172 . 16 . 4 . 20} first
 block {ip:203.0.113.9}:8080 now
 card {card:4111 1111 1111 1112} was charged
 paid with {card:5500-0000-0000-0005} on Monday
-{card:4928819459423830} is the card
+{card:4000123412341234} is the card
 use {card:3782.822463.10006} for the order
 the old card {card:4222 2222 2222 3} has ended
 This is a line without any such data.
 Version 3 of the License, or later
-Licensed under CC BY-NC 4.0.
+Released under CC BY-SA 3.0 in May
 version 2.0 came out in 2004
 the total was 1,250.75 in 2023
 chapter 12, page 340, line 7
@@ -65,8 +67,8 @@ on 12.05.2021 at 10:30 we met
 from 2019-03-04 to 2020-11-30
 about 100 000 people and 3.5 million trees
 room 14, 3rd floor, building 7
-token = "5d190bd7c06284de91015a36974748794293dd8a" in the file
-key = "740d10cfb38a379bfbce847f43f32482d573dc8b" and more
+token = "4e1f7ab02c9d4835fb60e2d7719ac5043be8f612" in the file
+key = "90ba3c5517ed42f8a6d10b7e2f4498c3d5a1e706" and more
 TOKEN = "AB7C5B09FE5949719B6B82BC439E93AB" IN CAPITALS
 see section 4.1.2 and table 17
 the score was 3-1 after 90 minutes
@@ -169,8 +171,12 @@ def well_formed(text: str) -> list[tuple[int, int, int]]:
 _CUE = re.compile(r"[0-9@]+|[(\[] ?at ?[)\]]| dot ")
 #: Characters around a cue that are decoded with it.
 _AROUND = 48
+#: Characters of a long stretch that are decoded at a time, apart from what stands around them.
+_STRETCH = 2_000
 #: Tokens, padding included, that one decoding step holds.
 _BATCH_TOKENS = 200_000
+#: Pieces that are sorted by length together, so that little padding is needed.
+_BATCH_PIECES = 2_000
 
 
 def _surroundings(text: str) -> Iterator[tuple[int, int]]:
@@ -200,32 +206,53 @@ def _plausible(around: str, start: int, end: int, kind: int) -> bool:
     return 12 <= digits <= 19 if kind == 2 else 7 <= digits <= 15
 
 
+def _pieces(texts: list[str]) -> Iterator[tuple]:
+    """(text number, start, end, tokens, shapes): long stretches come in pieces that see what stands around them."""
+    for i, text in enumerate(texts):
+        for a, b in _surroundings(text):
+            for start in range(a, b, _STRETCH):
+                end = min(start + _STRETCH, b)
+                yield i, start, end, *_tokens(text, max(a, start - 2 * _AROUND), min(b, end + 2 * _AROUND))
+
+
 def _decoded(model: crf.ChainModel, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
     """(text number, start, end, kind) of what the model finds."""
-    pieces = [(i, *_tokens(text, a, b)) for i, text in enumerate(texts) for a, b in _surroundings(text)]
-    pieces.sort(key=lambda p: len(p[1]))
-    while pieces:
-        count = max(1, _BATCH_TOKENS // len(pieces[-1][1]))
-        batch, pieces = pieces[-count:], pieces[:-count]
-        for (i, spans, _), labels in zip(batch, model.decode([shapes for _, _, shapes in batch])):
-            at = 0
-            while at < len(labels):
-                label, first = labels[at], at
-                at += 1
-                if label:
-                    kind = (int(label) - 1) // 2
-                    while at < len(labels) and labels[at] == 2 + 2 * kind:
-                        at += 1
-                    if _plausible(texts[i], spans[first][0], spans[at - 1][1], kind):
-                        yield i, spans[first][0], spans[at - 1][1], kind
+    pieces = _pieces(texts)
+    while batch := list(islice(pieces, _BATCH_PIECES)):
+        batch.sort(key=lambda p: len(p[3]))
+        while batch:
+            count = max(1, _BATCH_TOKENS // max(1, len(batch[-1][3])))
+            part, batch = [p for p in batch[-count:] if p[3]], batch[:-count]
+            if part:
+                yield from _marked(texts, part, model.decode([shapes for *_, shapes in part]))
+
+
+def _marked(texts: list[str], pieces: list[tuple], decoded: list[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
+    """The plausible spans that start in a piece itself, not in what stands around it."""
+    for (i, start, end, spans, _), labels in zip(pieces, decoded):
+        at = 0
+        while at < len(labels):
+            label, first = labels[at], at
+            at += 1
+            if label:
+                kind = (int(label) - 1) // 2
+                while at < len(labels) and labels[at] == 2 + 2 * kind:
+                    at += 1
+                own = start <= spans[first][0] < end
+                if own and _plausible(texts[i], spans[first][0], spans[at - 1][1], kind):
+                    yield i, spans[first][0], spans[at - 1][1], kind
 
 
 def find_spans(model: crf.ChainModel, texts: list[str]) -> list[tuple[list, list]]:
     """Well-formed and all (start, end, kind) spans of each text; what the model adds overlaps no well-formed span."""
     base = [well_formed(text) if _CUE.search(text) else [] for text in texts]
     more: list[list] = [[] for _ in texts]
+    starts = [[a for a, _, _ in own] for own in base]
+    # How far the spans up to each one reach.
+    reach = [list(accumulate((b for _, b, _ in own), max)) for own in base]
     for i, start, end, kind in _decoded(model, texts):
-        if all(end <= a or b <= start for a, b, _ in base[i]):
+        before = bisect_left(starts[i], end)
+        if not before or reach[i][before - 1] <= start:
             more[i].append((start, end, kind))
     return [(own, sorted(own + extra, key=lambda s: (s[0], s[2])) if extra else own) for own, extra in zip(base, more)]
 
