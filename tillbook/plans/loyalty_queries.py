@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import loyalty as L
 from tillbook.operators import reports as R
+from tillbook.operators import statements as S
 from tillbook.plans import stages
 from tillbook.plans.stages_sql import points_sql, with_stages
 from tillbook.sources.store import materialize_table
@@ -157,3 +158,22 @@ FROM (
     SELECT member_name, 0, 1 FROM member_points WHERE trim(member_name, ' ') != ''
 ) GROUP BY lower(n) HAVING count(DISTINCT n) >= 2"""
 )
+
+
+def points_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The points each member earned with every receipt, and the balance after it."""
+    return S.points_statement(stages.unique_receipts(spark, base_dir))
+
+
+POINTS_STATEMENT_SQL = with_stages(
+    f""", named AS (
+    SELECT *, lower(member_name) AS member, coalesce(total_bayar, 0) AS paid FROM unique_receipts WHERE member_name != ''
+),
+summed AS (
+    SELECT *, min(member_name) OVER (PARTITION BY member) AS name, row_number() OVER history AS place, sum(paid) OVER history AS so_far
+    FROM named WINDOW history AS (PARTITION BY member ORDER BY tanggal NULLS LAST, transaction_id)
+)
+SELECT transaction_id, name AS member_name, place AS receipt_no, tanggal, total_bayar,
+       {points_sql('so_far')} - {points_sql('so_far - paid')} AS points, {points_sql('so_far')} AS balance
+FROM summed"""
+)
