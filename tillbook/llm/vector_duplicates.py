@@ -70,30 +70,37 @@ def united(groups: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
 
 
 def _hashed(size: int, passes: int):
-    """Each vector with its place in the order of every pass."""
+    """Each vector, in steps of a 127th of its largest part, with its place in the order of every pass."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes = np.random.default_rng(13).standard_normal((size, passes * PASS_HASHES))
         bits = 1 << np.arange(PASS_HASHES - 1, -1, -1, dtype=np.int64)
         for batch in _parts(batches, max(size, planes.shape[1])):
-            sides = _units(batch.column("v"), size) @ planes > 0
+            unit = _units(batch.column("v"), size)
+            sides = unit @ planes > 0
+            steps = np.rint(unit * (127 / np.abs(unit).max(axis=1, keepdims=True))).astype(np.int8)
             places = sides.reshape(len(batch), passes, PASS_HASHES) @ bits
             bounds = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * passes)
             places = pa.ListArray.from_arrays(bounds, pa.array(places.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("v"), places], ["id", "v", "places"])
+            steps = pa.array([row.tobytes() for row in steps], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), steps, places], ["id", "steps", "places"])
 
     return run
 
 
 def _neighbours(size: int, window: int, cosine: float):
-    """Of sorted vectors, as many similar pairs as are needed to connect what the windows show to be similar."""
+    """Of sorted vectors, as many similar pairs as are needed to connect what the windows show to be similar.
+
+    Rounded vectors do for that: links are confirmed later on the vectors themselves.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, unit = np.zeros(0, np.int64), np.zeros((0, size))
         for batch in _parts(batches, size):
             # The last vectors of the part before stay in view.
             ids = np.concatenate((ids[-window:], batch.column("id").to_numpy()))
-            unit = np.concatenate((unit[-window:], _units(batch.column("v"), size)))
+            steps = np.frombuffer(b"".join(batch.column("steps").to_pylist()), np.int8).reshape(-1, size).astype(float)
+            unit = np.concatenate((unit[-window:], steps / np.sqrt((steps * steps).sum(axis=1, keepdims=True))))
             groups = np.arange(len(ids))
             for start in range(0, len(ids), window):
                 i, j = np.nonzero(unit[start : start + window] @ unit[start : start + 2 * window].T >= cosine)
@@ -191,13 +198,13 @@ def near_duplicate_vectors(
     distinct = usable.groupBy("v").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")).checkpoint()
     size = distinct.agg(F.max(F.size("v"))).first()[0] or 1
 
-    hashed = distinct.select("id", "v").repartition(tasks).mapInArrow(_hashed(size, passes), f"id long, v array<{number}>, places array<long>")
+    hashed = distinct.select("id", "v").repartition(tasks).mapInArrow(_hashed(size, passes), "id long, steps binary, places array<long>")
     order = ["pass", "place", "id"]
     pairs = (
-        hashed.select("id", "v", F.posexplode("places").alias("pass", "place"))
+        hashed.select("id", "steps", F.posexplode("places").alias("pass", "place"))
         .repartitionByRange(tasks, *order)
         .sortWithinPartitions(*order)
-        .select("id", "v")
+        .select("id", "steps")
         .mapInArrow(_neighbours(size, window, cosine - margin), "a long, b long")
     )
     met = _blocks(distinct, connected_components(pairs), tasks)
