@@ -20,7 +20,11 @@ MONTHS = [datetime.date(2024 + m // 12, m % 12 + 1, 1) for m in range(2, 30)]
 
 @pytest.fixture(scope="module")
 def source(spark, small_dir):
-    return stages.receipts(spark, small_dir).cache(), read_source(spark, small_dir, "receipt_arrivals").cache(), stages.prices(spark, small_dir)
+    receipts, arrivals = stages.receipts(spark, small_dir).cache(), read_source(spark, small_dir, "receipt_arrivals").cache()
+    yield receipts, arrivals, stages.prices(spark, small_dir)
+    # Plans of later tests would read the cached rows instead of the files.
+    receipts.unpersist()
+    arrivals.unpersist()
 
 
 def test_month_by_month_equals_one_run(spark, source, scratch_dir, small_dir):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
 
@@ -9,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows
-from tillbook.operators.items import distinct_receipts
+from tillbook.operators import sizing
+from tillbook.operators.items import distinct_receipts, named_lines
 from tillbook.operators.sales import ordered_listing
 from tillbook.operators.sizing import spread
 from tillbook.plans import item_queries as iq
@@ -31,6 +33,11 @@ QUERIES = [
     sq.top_member_recorded,
 ]
 
+# Reports that group the lines of all receipts.
+GROUPING_QUERIES = [
+    sq.daily_product_sales,
+]
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -73,6 +80,22 @@ def test_copies_of_one_receipt_meet_only_after_each_task_has_combined_its_own(sp
     assert rows(unique) == [(7, "Latte")]
 
 
+def test_lines_of_many_receipts_are_grouped_in_tasks_of_bounded_size(spark):
+    number = F.col("id").alias("transaction_id")
+    receipts = spark.range(600_000).select(number, F.lit("Latte | latte x2").alias("items_text"))
+    lines = named_lines(receipts, keep=())
+    sizes = [r["count"] for r in lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 600_000 and max(sizes) < 110_000
+
+
+@pytest.mark.parametrize("query", GROUPING_QUERIES, ids=lambda q: q.__name__)
+def test_reports_group_many_receipts_in_tasks_of_bounded_size(spark, small_dir, monkeypatch, query):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    tasks = math.ceil(read_source(spark, small_dir, "receipts").count() / 100)
+    # Adaptive execution never merges partitions whose number was asked for.
+    assert re.search(rf"hashpartitioning\(transaction_id#\d+L?, {tasks}\), REPARTITION_BY_NUM", _plan(query(spark, small_dir)))
+
+
 def test_line_counts_read_the_receipt_text_once(spark, small_dir):
     # The per-receipt line counts feed both the bucket totals and the per-bucket
     # running sums; both must share one shuffle instead of scanning the text twice.

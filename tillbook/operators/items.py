@@ -1,10 +1,12 @@
 """From free-text receipts to priced line items.
 
-Plan shape (one wide shuffle for the whole chain):
+Plan shape (one wide shuffle for the whole chain, two for large inputs):
 
 * copies of a receipt are dropped with ``dropDuplicates`` on the receipt
   number; Spark combines copies map-side before the shuffle, so even a
   receipt re-sent millions of times reaches one task as a handful of rows;
+* many receipts are then dealt to tasks of bounded size, because their lines
+  and whatever is summed per receipt later are grouped in memory;
 * the text is split with one ``posexplode_outer`` (no recursion) and every
   token is parsed with JVM regular expressions;
 * repeats of a parsed name on one receipt are merged by an aggregate on
@@ -36,7 +38,7 @@ from tillbook.functions.items import (
 )
 from tillbook.operators.cleaning import membership_status, price_list_ids, product_lookup
 from tillbook.operators.keys import default_bucket_count, group_starts, ids_from_starts, range_bounds
-from tillbook.operators.sizing import bounded_broadcast
+from tillbook.operators.sizing import bounded_broadcast, in_bounded_parts
 
 RECEIPT_KEY = "transaction_id"
 # Receipt columns carried onto every line item.
@@ -63,6 +65,12 @@ def distinct_receipts(receipts: DataFrame, key: str = RECEIPT_KEY) -> DataFrame:
     return receipts.dropDuplicates([key])
 
 
+def receipts_to_group(receipts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per receipt number with its text and ``keep``, in tasks small enough to group the lines in memory."""
+    unique = distinct_receipts(receipts.select(RECEIPT_KEY, *keep, "items_text"))
+    return in_bounded_parts(unique, RECEIPT_KEY, receipts.count())
+
+
 def split_items(
     receipts: DataFrame,
     text_col: str = "items_text",
@@ -158,7 +166,7 @@ def named_lines(
 
     Columns: transaction_id, ``keep``..., product_name, quantity, first_pos.
     """
-    tokens = split_items(distinct_receipts(receipts), keep=keep)
+    tokens = split_items(receipts_to_group(receipts, keep), keep=keep)
     merged = merge_items(parse_items(tokens, rules.suffix), keep=keep)
     return canonicalize(merged, rules.namer)
 
@@ -204,7 +212,7 @@ def line_items(
     )
     starts = group_starts(sizes, RECEIPT_KEY, "_n", bounds)
 
-    unique = distinct_receipts(receipts).join(starts, RECEIPT_KEY)
+    unique = in_bounded_parts(distinct_receipts(receipts).join(starts, RECEIPT_KEY), RECEIPT_KEY, receipts.count())
     carried = (*keep, "_group_start")
     tokens = split_items(unique, keep=carried)
     merged = merge_items(parse_items(tokens, rules.suffix), keep=carried)

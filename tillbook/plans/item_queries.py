@@ -47,7 +47,8 @@ PARSE_TOKENS_LENIENT_SQL = with_stages("SELECT transaction_id, pos, product_name
 
 def merged_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leniently parsed tokens with repeats of a name on one receipt merged."""
-    return I.merge_items(parse_tokens_lenient(spark, base_dir)).select(
+    tokens = I.split_items(I.receipts_to_group(stages.receipts(spark, base_dir)))
+    return I.merge_items(I.parse_items_lenient(tokens)).select(
         "transaction_id", "product_name", "quantity", "first_pos"
     )
 
