@@ -36,6 +36,7 @@ QUERIES = [
 # Reports that group the lines of all receipts.
 GROUPING_QUERIES = [
     sq.daily_product_sales,
+    sq.sales_totals_all_levels,
 ]
 
 
