@@ -37,6 +37,7 @@ QUERIES = [
 GROUPING_QUERIES = [
     sq.daily_product_sales,
     sq.sales_totals_all_levels,
+    iq.basket_size_distribution,
 ]
 
 
