@@ -38,6 +38,7 @@ GROUPING_QUERIES = [
     sq.daily_product_sales,
     sq.sales_totals_all_levels,
     iq.basket_size_distribution,
+    iq.merged_items,
 ]
 
 
