@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import rows
 from tillbook.operators import sizing
+from tillbook.operators.baskets import baskets
 from tillbook.operators.items import distinct_receipts, named_lines
 from tillbook.operators.sales import ordered_listing
 from tillbook.operators.sizing import spread
@@ -18,6 +19,7 @@ from tillbook.plans import item_queries as iq
 from tillbook.plans import loyalty_queries as lq
 from tillbook.plans import reconcile_queries as rq
 from tillbook.plans import sales_queries as sq
+from tillbook.plans import stages
 from tillbook.sources.schemas import DETAILS_SCHEMA, RECEIPTS_SCHEMA
 from tillbook.sources.store import load_typed_table, materialize_table, publish_view
 from tillbook.sources.tables import SchemaMismatchError, read_source, scan_table
@@ -33,12 +35,18 @@ QUERIES = [
     sq.top_member_recorded,
 ]
 
+def baskets_of_receipts(spark, base_dir):
+    """The baskets from which the rules are learned."""
+    return baskets(stages.staged_fact(spark, base_dir, keep=()))
+
+
 # Reports that group the lines of all receipts.
 GROUPING_QUERIES = [
     sq.daily_product_sales,
     sq.sales_totals_all_levels,
     iq.basket_size_distribution,
     iq.merged_items,
+    baskets_of_receipts,
 ]
 
 
