@@ -47,6 +47,7 @@ GROUPING_QUERIES = [
     iq.basket_size_distribution,
     iq.merged_items,
     baskets_of_receipts,
+    sq.product_pairs,
 ]
 
 
