@@ -48,6 +48,7 @@ GROUPING_QUERIES = [
     iq.merged_items,
     baskets_of_receipts,
     sq.product_pairs,
+    sq.product_revenue_inplace,
 ]
 
 
