@@ -49,6 +49,7 @@ GROUPING_QUERIES = [
     baskets_of_receipts,
     sq.product_pairs,
     sq.product_revenue_inplace,
+    iq.receipt_quality_report,
 ]
 
 
