@@ -40,6 +40,11 @@ def baskets_of_receipts(spark, base_dir):
     return baskets(stages.staged_fact(spark, base_dir, keep=()))
 
 
+def daily_demand(spark, base_dir):
+    """The units per day and product from which demand is forecast."""
+    return stages.staged_fact(spark, base_dir, keep=("tanggal",)).groupBy("tanggal", "product_name").agg(F.sum("quantity"))
+
+
 # Reports that group the lines of all receipts.
 GROUPING_QUERIES = [
     sq.daily_product_sales,
@@ -50,6 +55,7 @@ GROUPING_QUERIES = [
     sq.product_pairs,
     sq.product_revenue_inplace,
     iq.receipt_quality_report,
+    daily_demand,
 ]
 
 
