@@ -56,6 +56,7 @@ GROUPING_QUERIES = [
     sq.product_revenue_inplace,
     iq.receipt_quality_report,
     daily_demand,
+    sq.product_revenue_mapped,
 ]
 
 
