@@ -57,6 +57,7 @@ GROUPING_QUERIES = [
     iq.receipt_quality_report,
     daily_demand,
     sq.product_revenue_mapped,
+    sq.best_seller_inplace,
 ]
 
 
