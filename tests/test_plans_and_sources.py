@@ -58,6 +58,7 @@ GROUPING_QUERIES = [
     daily_demand,
     sq.product_revenue_mapped,
     sq.best_seller_inplace,
+    iq.unmapped_token_counts,
 ]
 
 
