@@ -60,6 +60,7 @@ GROUPING_QUERIES = [
     sq.best_seller_inplace,
     iq.unmapped_token_counts,
     rq.payment_variance,
+    iq.unmapped_products,
 ]
 
 
