@@ -61,6 +61,7 @@ GROUPING_QUERIES = [
     iq.unmapped_token_counts,
     rq.payment_variance,
     iq.unmapped_products,
+    iq.unmapped_products_inplace,
 ]
 
 
