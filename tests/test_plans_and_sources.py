@@ -15,6 +15,7 @@ from tillbook.operators.baskets import baskets
 from tillbook.operators.items import distinct_receipts, named_lines
 from tillbook.operators.sales import ordered_listing
 from tillbook.operators.sizing import spread
+from tillbook.plans import approx_queries as aq
 from tillbook.plans import item_queries as iq
 from tillbook.plans import loyalty_queries as lq
 from tillbook.plans import reconcile_queries as rq
@@ -62,6 +63,7 @@ GROUPING_QUERIES = [
     rq.payment_variance,
     iq.unmapped_products,
     iq.unmapped_products_inplace,
+    aq.approx_heavy_products,
 ]
 
 
