@@ -64,6 +64,7 @@ GROUPING_QUERIES = [
     iq.unmapped_products,
     iq.unmapped_products_inplace,
     aq.approx_heavy_products,
+    sq.best_seller,
 ]
 
 
