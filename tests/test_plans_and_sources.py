@@ -65,6 +65,7 @@ GROUPING_QUERIES = [
     iq.unmapped_products_inplace,
     aq.approx_heavy_products,
     sq.best_seller,
+    sq.best_seller_details,
 ]
 
 
