@@ -66,6 +66,7 @@ GROUPING_QUERIES = [
     aq.approx_heavy_products,
     sq.best_seller,
     sq.best_seller_details,
+    sq.product_revenue,
 ]
 
 
