@@ -160,9 +160,10 @@ def read_receipt_batch(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECEIPTS_SCHEMA).parquet(path)
 
 
-def _new_receipts(store: BatchStore, batch: DataFrame) -> DataFrame:
-    known = store.table("receipts", RECEIPTS_SCHEMA).select("transaction_id")
-    return I.distinct_receipts(batch).join(known, "transaction_id", "left_anti")
+def _new_receipts(store: BucketStore, batch: DataFrame) -> DataFrame:
+    """The receipts of ``batch`` that the store lacks, once each; dealt to the buckets first, so neither side moves again."""
+    known = store.table("receipts", RECEIPTS_SCHEMA).select(KEY)
+    return I.distinct_receipts(batch.repartition(store.buckets, KEY)).join(known, KEY, "left_anti")
 
 
 def ingest_receipts(spark: SparkSession, batch_paths: list[str], store_dir: str, buckets: int = BUCKETS) -> DataFrame:
